@@ -71,6 +71,9 @@ def nearest_k(
     ).dropna(subset=[f"_m{i}" for i in range(d)])
     active = [F.col(f"_s{i}").isNotNull() & (F.col(f"_s{i}") != 0) for i in range(d)]
     q = q.withColumn("_pat", sum(F.when(a, F.lit(1 << i)).otherwise(F.lit(0)) for i, a in enumerate(active)))
+    # Queries are few (markets x contexts); materialise them once in the
+    # checkpoint folder so the planning scalars below do not recompute their plan.
+    q = q.checkpoint(eager=True)
 
     # Bounds of points and query means give the pyramid height (a handful of scalars).
     bounds = pts.agg(*[x for i in range(d) for x in (F.min(f"_x{i}"), F.max(f"_x{i}"))]).first()
@@ -146,6 +149,7 @@ def _grid_search(pts, q, d, k, patterns, levels, top_level) -> DataFrame:
     )
     chosen = counted.groupBy("_q").agg(F.min(F.when(F.col("_n") >= k, F.col("_lvl"))).alias("_best"))
     q2 = q.join(chosen, "_q", "left").withColumn("_lvl", F.coalesce(F.col("_best"), F.lit(top_level)))
+    q2 = q2.checkpoint(eager=True)
 
     # 3. Upper bound on the k-th distance, then the cells that can beat it.
     size = F.pow(F.lit(2.0), F.col("_lvl"))

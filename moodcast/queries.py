@@ -15,8 +15,12 @@ from moodcast.operators import weather_context as wx
 from moodcast.sources.tables import read_table
 
 
+# Tables whose rows go through text parsing: worth spreading over all cores.
+_PARSED = {"weather_lines", "track_pages"}
+
+
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+    return read_table(spark, root, name, spread=name in _PARSED)
 
 
 # Shared derivations --------------------------------------------------------

@@ -16,6 +16,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads raw table ``name`` under ``root`` with its declared schema."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Reads raw table ``name`` under ``root`` with its declared schema.
+
+    ``spread`` is for tables whose rows feed CPU-heavy parsing: when the scan
+    yields fewer splits than the cluster has cores (a few large files, or one
+    row group), rows are dealt round-robin across that many partitions so the
+    parse runs on every core. A large input already has enough splits and is
+    left alone.
+    """
+    df = spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
