@@ -24,6 +24,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodcast.session import ensure_checkpoint_dir
+
 _TIE_DIGITS = 9
 
 
@@ -58,6 +60,7 @@ def nearest_k(
     are broken by ``point_id``.
     """
     spark = points.sparkSession
+    ensure_checkpoint_dir(spark)
     d = len(features)
     pts = points.select(F.col(point_id).alias("_pid"), *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
     pts = pts.dropna()

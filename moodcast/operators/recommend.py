@@ -93,8 +93,9 @@ def recommend(
     nearest_groups = groups.join(known, CONTEXT, "left_semi")
     random_groups = groups.join(known, CONTEXT, "left_anti")
 
-    wanted = centroids.join(nearest_groups.select(*CONTEXT).distinct(), CONTEXT, "left_semi")
-    scored = nearest_tracks_per_context(wanted, candidates, k)
+    # Every centroid is scored once (at most 24 per market), independent of
+    # which days asked for it; requests then join to the scores.
+    scored = nearest_tracks_per_context(centroids, candidates, k)
     names = catalog.select("track_id", "artist_names", "track_name")
     nearest = (
         nearest_groups.join(scored, CONTEXT)

@@ -9,6 +9,7 @@ plans each job as one DAG from the raw scans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodcast.operators import analytics, approx, charts, features, models, observations, profile, recommend
 from moodcast.operators import weather_context as wx
@@ -380,3 +381,54 @@ def nearest_centroid_context_model(spark, root):
 
 def context_model_holdout_accuracy(spark, root):
     return models.holdout_accuracy(_profile(spark, root))
+
+
+# Storage round trips and whole-chain runs ---------------------------------------
+# These jobs write under a fresh folder of the session's checkpoint root and
+# return what they wrote, read back.
+
+def warehouse_load(spark, root):
+    """Profile days loaded into a warehouse table, replacing the loaded days."""
+    import uuid
+
+    from moodcast.session import work_dir
+    from moodcast.sinks.warehouse import load_days
+
+    table = f"profile_{uuid.uuid4().hex[:12]}"
+    location = work_dir(spark, "warehouse")
+    rows = _profile(spark, root)
+    columns = [c for c in rows.columns if c != "dt"] + ["dt"]
+    rows.limit(0).select(*columns).write.partitionBy("dt").option("path", location).format("parquet").saveAsTable(table)
+    load_days(spark, rows, table)
+    return spark.table(table).select(*profile.PROFILE_COLUMNS)
+
+
+def recommendation_file_scan(spark, root):
+    """Published recommendation files read back into rows, in written order."""
+    from moodcast.session import work_dir
+    from moodcast.sinks.documents import write_documents
+    from moodcast.sources.recommendation_files import scan_documents
+
+    out = work_dir(spark, "documents")
+    docs = recommend.recommendation_documents(recommend_tracks(spark, root))
+    write_documents(docs, out).write.format("noop").mode("overwrite").save()
+    rows, _ = scan_documents(spark, out)
+    return rows
+
+
+def backfill_range(spark, root):
+    """Rebuilds every table for the whole span of charted days; rows per table and day."""
+    from moodcast.plans.pipeline import backfill
+    from moodcast.session import work_dir
+
+    span = _chart(spark, root).agg(F.min("dt").alias("a"), F.max("dt").alias("b")).first()
+    return backfill(spark, root, work_dir(spark, "backfill"), span["a"], span["b"])
+
+
+def daily_refresh_run(spark, root):
+    """Runs the whole chain for the latest charted day; rows per table written."""
+    from moodcast.plans.pipeline import daily_refresh
+    from moodcast.session import work_dir
+
+    day = _chart(spark, root).agg(F.max("dt").alias("d")).first()["d"]
+    return daily_refresh(spark, root, work_dir(spark, "daily"), day)
