@@ -255,3 +255,13 @@ def steady_seller_share(chart: DataFrame, max_days: int = STEADY_SELLER_DAYS) ->
     )
     known = F.col("n_rows") - F.col("n_unknown")
     return agg.withColumn("steady_share", F.when(known > 0, F.col("n_steady") / known))
+
+
+def market_day_loads(rows: DataFrame) -> DataFrame:
+    """The latest load per (market, dt) among ``rows``, counting every row of a valid file name."""
+    return (
+        _with_file_keys(rows)
+        .where(F.col("dt").isNotNull())
+        .groupBy("market", "dt")
+        .agg(F.max("loaded_at").alias("loaded_at"))
+    )

@@ -149,3 +149,17 @@ def observation_conflicts(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("n_variants") > 1)
     )
+
+
+def latest_per_key_typed(typed: DataFrame) -> DataFrame:
+    """One typed observation per ``(stn, tm)``, greatest ``(fetched_at, line_id)`` winning.
+
+    Used to merge newly parsed rows into stored ones; a max over a struct led by
+    the ordering keys is combined map-side.
+    """
+    payload = F.struct("fetched_at", "line_id", *OBSERVATION_VALUES)
+    return typed.groupBy("stn", "tm").agg(F.max(payload).alias("w")).select(
+        "stn", "tm", F.substring("tm", 1, 8).alias("dt"),
+        *[F.col(f"w.{c}").alias(c) for c in OBSERVATION_VALUES],
+        F.col("w.line_id").alias("line_id"), F.col("w.fetched_at").alias("fetched_at"),
+    )

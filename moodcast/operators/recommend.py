@@ -51,66 +51,89 @@ def requested_days(requests: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-def random_fallback_tracks(days: DataFrame, chart: DataFrame, catalog: DataFrame, k: int = DEFAULT_K,
-                           seed: str = FALLBACK_SEED) -> DataFrame:
-    """k distinct tracks from the market's chart history for each (market, dt).
+def fallback_picks(chart: DataFrame, k: int = DEFAULT_K, seed: str = FALLBACK_SEED) -> DataFrame:
+    """k tracks per (market, slot) from the market's chart history, by a seeded hash order.
 
-    Tracks are ordered by a seeded hash per (market, weekday), so the pick is the
-    same on every run, changes with the weekday, and needs only a top-k per
-    market and weekday (a partial top-k runs before the shuffle).
+    ``slot`` is the weekday (0..6). Only a top-k per market and slot is kept, and
+    Spark cuts it per partition before the shuffle, so a market with a huge
+    history never gathers in one task.
     """
     tracks = chart.where(F.col("track_id").isNotNull()).select("market", "track_id").distinct()
     scored = tracks.withColumn(
         "slot", F.explode(F.sequence(F.lit(0), F.lit(FALLBACK_ROTATION_DAYS - 1)))
     ).withColumn("h", F.xxhash64(F.lit(seed), "market", "slot", "track_id"))
     w = Window.partitionBy("market", "slot").orderBy("h", "track_id")
-    picks = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    slot = (F.dayofweek(F.try_to_date("dt", "yyyyMMdd")) - 1) % FALLBACK_ROTATION_DAYS
     return (
-        days.select("market", "dt", slot.alias("slot"))
-        .join(picks.select("market", "slot", "rank", "track_id"), ["market", "slot"])
+        scored.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("market", "slot", F.col("rank").cast("int").alias("rank"), "track_id")
+    )
+
+
+def _slot(dt):
+    return (F.dayofweek(F.try_to_date(dt, "yyyyMMdd")) - 1) % FALLBACK_ROTATION_DAYS
+
+
+def picks_for_days(days: DataFrame, picks: DataFrame, catalog: DataFrame) -> DataFrame:
+    return (
+        days.select("market", "dt", _slot(F.col("dt")).alias("slot"))
+        .join(picks, ["market", "slot"])
         .join(catalog.select("track_id", "artist_names", "track_name"), "track_id", "left")
-        .select("market", "dt", F.col("rank").cast("int").alias("rank"), "track_id", "artist_names", "track_name")
+        .select("market", "dt", "rank", "track_id", "artist_names", "track_name")
     )
 
 
-def recommend(
-    snapshot: DataFrame,
-    centroids: DataFrame,
-    candidates: DataFrame,
-    chart: DataFrame,
-    catalog: DataFrame,
-    k: int = DEFAULT_K,
-) -> DataFrame:
-    """Three named tracks per requested (market, dt).
+def random_fallback_tracks(days: DataFrame, chart: DataFrame, catalog: DataFrame, k: int = DEFAULT_K,
+                           seed: str = FALLBACK_SEED) -> DataFrame:
+    """k distinct tracks from the market's chart history for each (market, dt).
 
-    ``snapshot`` holds each request's 07:00 context. Contexts with a centroid get
-    the nearest stored tracks; all others, a NULL code included, get the
-    fallback.
+    The pick is the same on every run and rotates with the weekday, so
+    consecutive fallback days differ.
     """
-    groups = snapshot.select("market", "dt", "weather_code", "temp_code").distinct()
+    return picks_for_days(days, fallback_picks(chart, k, seed), catalog)
+
+
+def answer_groups(groups: DataFrame, scores: DataFrame, centroids: DataFrame, picks: DataFrame,
+                  catalog: DataFrame) -> DataFrame:
+    """Recommendation rows for (market, dt, weather_code, temp_code) groups from precomputed parts."""
     known = centroids.select(*CONTEXT)
     nearest_groups = groups.join(known, CONTEXT, "left_semi")
     random_groups = groups.join(known, CONTEXT, "left_anti")
-
-    # Every centroid is scored once (at most 24 per market), independent of
-    # which days asked for it; requests then join to the scores.
-    scored = nearest_tracks_per_context(centroids, candidates, k)
     names = catalog.select("track_id", "artist_names", "track_name")
     nearest = (
-        nearest_groups.join(scored, CONTEXT)
+        nearest_groups.join(scores, CONTEXT)
         .join(names, "track_id", "left")
         .withColumn("strategy", F.lit("nearest"))
     )
-    fallback = random_fallback_tracks(random_groups.select("market", "dt"), chart, catalog, k)
     fallback = (
-        fallback.join(random_groups, ["market", "dt"])
+        picks_for_days(random_groups.select("market", "dt"), picks, catalog)
+        .join(random_groups, ["market", "dt"])
         .withColumn("strategy", F.lit("random"))
         .withColumn("distance", F.lit(None).cast("double"))
     )
     return nearest.select(*RECOMMENDATION_COLUMNS).unionByName(fallback.select(*RECOMMENDATION_COLUMNS))
 
 
+def recommend(
+    snapshot: DataFrame,
+    centroids: DataFrame,
+    candidates: DataFrame,
+    chart: DataFrame,
+    catalog: DataFrame,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """Three named tracks per requested (market, dt).
+
+    ``snapshot`` holds each request's 07:00 context. Contexts with a centroid get
+    the nearest stored tracks; all others, a NULL code included, get the
+    fallback. Every centroid is scored once (at most 24 per market),
+    independent of which days asked for it; requests then join to the scores.
+    """
+    groups = snapshot.select("market", "dt", "weather_code", "temp_code").distinct()
+    scores = nearest_tracks_per_context(centroids, candidates, k)
+    return answer_groups(groups, scores, centroids, fallback_picks(chart, k), catalog)
+
+
 def request_days(requests: DataFrame, markets: DataFrame, snapshot: DataFrame) -> DataFrame:
     per_day = (
         requests.withColumn("dt", to_date_key(F.col("ds")))

@@ -432,3 +432,94 @@ def daily_refresh_run(spark, root):
 
     day = _chart(spark, root).agg(F.max("dt").alias("d")).first()["d"]
     return daily_refresh(spark, root, work_dir(spark, "daily"), day)
+
+
+# Streaming ------------------------------------------------------------------------
+# Each job streams the raw table through the same merge a landing folder would
+# get, with a fresh checkpoint, and returns the resulting table.
+
+def _table_glob(root: str, name: str) -> str:
+    # A glob that matches exactly one table: file stream sources take folders or globs.
+    return f"{root.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream failed: {query.exception()}")
+
+
+def streaming_observation_ingest(spark, root):
+    """Observation table kept current from a stream of payload lines."""
+    from moodcast.session import work_dir
+    from moodcast.streaming.jobs import start_observation_stream
+
+    out = work_dir(spark, "stream-observations")
+    _run(start_observation_stream(spark, _table_glob(root, "weather_lines"), f"{out}/observations",
+                                  f"{out}/observation_rejects", f"{out}/_checkpoint"))
+    obs = spark.read.option("basePath", f"{out}/observations").parquet(f"{out}/observations")
+    return obs.select("stn", "tm", F.col("dt").cast("string").alias("dt"), "ta", "rn", "rn_day", "sd_hr3", "sd_day",
+                      "ca_tot", "line_id", "fetched_at")
+
+
+def streaming_daily_context(spark, root):
+    """Day contexts kept current from a stream of payload lines."""
+    from moodcast.session import work_dir
+    from moodcast.streaming.jobs import start_observation_stream
+
+    out = work_dir(spark, "stream-days")
+    _run(start_observation_stream(spark, _table_glob(root, "weather_lines"), f"{out}/observations",
+                                  f"{out}/observation_rejects", f"{out}/_checkpoint", days_path=f"{out}/day_context"))
+    days = spark.read.option("basePath", f"{out}/day_context").parquet(f"{out}/day_context")
+    return days.select("stn", F.col("dt").cast("string").alias("dt"), "n_obs", "ta_mean", "rn_mean", "rn_day_mean",
+                       "sd_hr3_mean", "sd_day_mean", "ca_tot_mean", "weather_code", "temp_code")
+
+
+def incremental_chart_ingest(spark, root):
+    """Chart table kept current from a stream of chart rows; re-landed files replace days."""
+    from moodcast.session import work_dir
+    from moodcast.streaming.jobs import start_chart_stream
+
+    out = work_dir(spark, "stream-chart")
+    _run(start_chart_stream(spark, _table_glob(root, "chart_rows"), f"{out}/chart", f"{out}/chart_rejects",
+                            f"{out}/_checkpoint"))
+    chart = spark.read.option("basePath", f"{out}/chart").parquet(f"{out}/chart")
+    return chart.select("market", F.col("dt").cast("string").alias("dt"), "rank", "track_id", "artist_names",
+                        "track_name", "days_on_chart", "streams", "loaded_at")
+
+
+def streaming_feature_refresh(spark, root):
+    """Feature store kept current from a stream of fetched pages."""
+    from moodcast.session import work_dir
+    from moodcast.streaming.jobs import start_feature_stream
+
+    out = work_dir(spark, "stream-features")
+    _store(spark, root).write.parquet(f"{out}/feature_store")
+    _run(start_feature_stream(spark, _table_glob(root, "track_pages"), f"{out}/feature_store", f"{out}/_checkpoint"))
+    from moodcast.schemas import TRACK_FEATURES
+
+    return spark.read.schema(TRACK_FEATURES).parquet(f"{out}/feature_store")
+
+
+def streaming_request_recommendations(spark, root):
+    """Recommendations answered as requests stream in, one result per market-day."""
+    from moodcast.session import work_dir
+    from moodcast.streaming.jobs import start_request_stream
+
+    out = work_dir(spark, "stream-requests")
+    chart = _chart(spark, root)
+    centroids = _centroids(spark, root)
+    _run(start_request_stream(
+        spark, _table_glob(root, "rec_requests"), f"{out}/recommendations", f"{out}/_checkpoint",
+        snapshot_obs=wx.snapshot_observations(_obs(spark, root)).select(*_SNAPSHOT_OBS),
+        markets=_read(spark, root, "markets"),
+        scores=recommend.nearest_tracks_per_context(centroids, features.complete_features(_store(spark, root))),
+        centroids=centroids,
+        picks=recommend.fallback_picks(chart),
+        catalog=charts.track_catalog(chart),
+    ))
+    recs = spark.read.option("basePath", f"{out}/recommendations").parquet(f"{out}/recommendations")
+    return recs.withColumn("dt", F.col("dt").cast("string")).select(*recommend.RECOMMENDATION_COLUMNS)
+
+
+_SNAPSHOT_OBS = ["stn", "tm", "dt", "ta", "rn", "rn_day", "sd_hr3", "sd_day", "ca_tot"]
