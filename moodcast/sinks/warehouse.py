@@ -48,9 +48,9 @@ def load_days(spark: SparkSession, rows: DataFrame, table: str, days: list[str]
         present = {r["dt"] for r in rows.select("dt").distinct().collect()}
         emptied = sorted(set(days) - present)
         if emptied:
+            view = f"_empty_{table.replace('.', '_')}"
+            rows.limit(0).drop("dt").createOrReplaceTempView(view)
             with _session_conf(spark, OVERWRITE_MODE, "static"):
                 for day in emptied:
-                    spark.sql(
-                        f"INSERT OVERWRITE TABLE {table} PARTITION (dt = '{day}') "
-                        f"SELECT {', '.join(c for c in columns if c != 'dt')} FROM {table} WHERE false"
-                    )
+                    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dt = '{day}') SELECT * FROM {view}")
+            spark.catalog.dropTempView(view)
