@@ -108,3 +108,37 @@ def context_forecast(days: DataFrame, transitions: DataFrame) -> DataFrame:
 
 
 __all__ = ["CONTEXT", "context_forecast", "holdout_accuracy", "nearest_centroid_assignment"]
+
+
+def forecast_backtest(days: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Scores the Markov next-day forecast on days from ``cutoff`` on, per station.
+
+    Transitions are learned from pairs whose next day is before ``cutoff``; each
+    later pair is predicted from its first day's context (the most frequent next
+    context after it, ties to the lower codes; today's context when it was never
+    seen). The persistence baseline predicts that tomorrow repeats today.
+    """
+    known = days.where(F.col("weather_code").isNotNull() & F.col("temp_code").isNotNull())
+    today = known.select("stn", "dt", F.col("weather_code").alias("fw"), F.col("temp_code").alias("ft"))
+    tomorrow = known.select("stn", F.col("dt").alias("next_dt"), F.col("weather_code").alias("tw"),
+                            F.col("temp_code").alias("tt"))
+    pairs = today.withColumn("next_dt", next_day_key(F.col("dt"))).join(tomorrow, ["stn", "next_dt"])
+    counts = pairs.where(F.col("next_dt") < cutoff).groupBy("stn", "fw", "ft", "tw", "tt").agg(
+        F.count(F.lit(1)).alias("n"))
+    best = counts.withColumn(
+        "r", F.row_number().over(Window.partitionBy("stn", "fw", "ft").orderBy(F.desc("n"), "tw", "tt"))
+    ).where(F.col("r") == 1).select("stn", "fw", "ft", F.col("tw").alias("pw"), F.col("tt").alias("pt"))
+    test = pairs.where(F.col("dt") >= cutoff).join(best, ["stn", "fw", "ft"], "left")
+    pw = F.coalesce(F.col("pw"), F.col("fw"))
+    pt = F.coalesce(F.col("pt"), F.col("ft"))
+    hit = (pw == F.col("tw")) & (pt == F.col("tt"))
+    same = (F.col("fw") == F.col("tw")) & (F.col("ft") == F.col("tt"))
+    return test.groupBy("stn").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_test"),
+        F.count_if(hit).cast("bigint").alias("n_correct"),
+        F.count_if(same).cast("bigint").alias("n_persistence_correct"),
+    ).select(
+        "stn", "n_test", "n_correct",
+        (F.col("n_correct") / F.col("n_test")).alias("accuracy"),
+        (F.col("n_persistence_correct") / F.col("n_test")).alias("persistence_accuracy"),
+    )

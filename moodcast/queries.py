@@ -523,3 +523,8 @@ def streaming_request_recommendations(spark, root):
 
 
 _SNAPSHOT_OBS = ["stn", "tm", "dt", "ta", "rn", "rn_day", "sd_hr3", "sd_day", "ca_tot"]
+
+
+def context_forecast_backtest(spark, root):
+    """Next-day context forecast scored on later days against a persistence baseline."""
+    return models.forecast_backtest(_days(spark, root))
