@@ -17,36 +17,56 @@ from pyspark.sql import functions as F
 
 from moodcast.schemas import OBSERVATION_FIELDS, OBSERVATION_VALUES, OBSERVATION_WIDTH
 
-# White space that separates tokens.
-WS = r"[ \t\r\n\f]"
-NWS = r"[^ \t\r\n\f]"
-# An accepted line: 12-digit tm, an integer stn (trailing '.0' allowed), 44 more tokens.
-ACCEPTED_LINE = (
-    rf"^{WS}*([0-9]{{12}}){WS}+([+-]?[0-9]+)(?:\.0+)?(?:{WS}+{NWS}+){{{OBSERVATION_WIDTH - 2}}}{WS}*$"
-)
 # Missing-value sentinel: a lone '-' or a number equal to -9.
 MISSING_TOKEN = "-"
 MISSING_NUMBER = -9.0
+WS = r"[ \t\r\n\f]"
 
 
 def is_skipped(line: Column) -> Column:
     return F.coalesce(line.rlike(f"^{WS}*$") | line.startswith("#"), F.lit(True))
 
 
+def normalized(line: Column) -> Column:
+    """The line with every run of white space turned into one blank, and no blank at either end.
+
+    Most lines are already clean; cheap substring tests pick out the few with
+    tabs, carriage returns or runs of blanks, and only those go through the
+    regular expression.
+    """
+    odd = (
+        line.contains("\t") | line.contains("\r") | line.contains("\n") | line.contains("\f")
+        | line.contains("  ") | line.startswith(" ") | line.endswith(" ")
+    )
+    return F.when(odd, F.trim(F.regexp_replace(line, f"{WS}+", " "))).otherwise(line)
+
+
 def tokens(line: Column) -> Column:
-    # Map every separator to a blank first: trimming and splitting on one literal
-    # character is far cheaper than a regular-expression trim.
-    spaced = F.trim(F.translate(line, "\t\r\n\f", "    "))
-    return F.split(spaced, " +")
+    # Splitting on one literal blank takes Java's fast path, with no regex engine.
+    return F.split(normalized(line), " ")
+
 
+def _n_tokens(norm: Column) -> Column:
+    return F.when(norm == "", F.lit(0)).otherwise(F.size(F.split(norm, " ")))
 
-def _key_stn(line: Column) -> Column:
-    return F.regexp_extract(line, ACCEPTED_LINE, 2).try_cast("int")
 
+def _first(norm: Column) -> Column:
+    return F.substring_index(norm, " ", 1)
 
-def _is_accepted(line: Column) -> Column:
+
+def _second(norm: Column) -> Column:
+    return F.substring_index(F.substring_index(norm, " ", 2), " ", -1)
+
+
+def _is_accepted(norm: Column) -> Column:
+    stn = _second(norm)
     # A station of -9 is the missing sentinel, so such a line has no valid key.
-    return line.rlike(ACCEPTED_LINE) & F.coalesce(_key_stn(line) != MISSING_NUMBER, F.lit(False))
+    return (
+        (_n_tokens(norm) == OBSERVATION_WIDTH)
+        & _first(norm).rlike(r"^[0-9]{12}$")
+        & stn.rlike(r"^[+-]?[0-9]+(\.0+)?$")
+        & F.coalesce(stn.try_cast("double") != MISSING_NUMBER, F.lit(False))
+    )
 
 
 def typed_token(tok: Column, kind: str) -> Column:
@@ -64,9 +84,10 @@ def typed_token(tok: Column, kind: str) -> Column:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that look like data but cannot become an observation."""
-    candidates = lines.where(~is_skipped(F.col("line")) & ~_is_accepted(F.col("line")))
-    n_tokens = F.size(tokens(F.col("line")))
-    return candidates.select(
+    norm = normalized(F.col("line"))
+    candidates = lines.where(~is_skipped(F.col("line"))).withColumn("_norm", norm)
+    n_tokens = _n_tokens(F.col("_norm"))
+    return candidates.where(~_is_accepted(F.col("_norm"))).select(
         "line_id", "fetch_id", "station", "dt",
         n_tokens.cast("int").alias("n_tokens"),
         F.when(n_tokens != OBSERVATION_WIDTH, F.lit("width")).otherwise(F.lit("key")).alias("reason"),
@@ -75,20 +96,25 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
-    """Accepted lines with their key: ``stn, tm, line_id, fetched_at, line``."""
-    line = F.col("line")
-    return lines.where(~is_skipped(line) & _is_accepted(line)).select(
-        _key_stn(line).alias("stn"),
-        F.regexp_extract(line, ACCEPTED_LINE, 1).alias("tm"),
-        "line_id",
-        "fetched_at",
-        "line",
+    """Accepted lines with their key: ``stn, tm, line_id, fetched_at, line`` (``line`` normalised)."""
+    norm = F.col("_norm")
+    return (
+        lines.where(~is_skipped(F.col("line")))
+        .withColumn("_norm", normalized(F.col("line")))
+        .where(_is_accepted(norm))
+        .select(
+            _second(norm).try_cast("double").try_cast("int").alias("stn"),
+            _first(norm).alias("tm"),
+            "line_id",
+            "fetched_at",
+            norm.alias("line"),
+        )
     )
 
 
 def parse_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds the 44 typed value columns parsed from ``line_col``."""
-    toks = df.withColumn("_toks", tokens(F.col(line_col)))
+    """Adds the 44 typed value columns parsed from the normalised line in ``line_col``."""
+    toks = df.withColumn("_toks", F.split(F.col(line_col), " "))
     typed = [
         typed_token(F.get(F.col("_toks"), i), kind).alias(name)
         for i, (name, kind) in enumerate(OBSERVATION_FIELDS)
@@ -128,8 +154,7 @@ def observation_conflicts(lines: DataFrame) -> DataFrame:
     count, so repeated polls cost one parse; a second aggregation on the typed
     tuple merges texts that type alike, and a third counts the variants.
     """
-    normalized = F.array_join(tokens(F.col("line")), " ")
-    texts = accepted_lines(lines).groupBy("stn", "tm", normalized.alias("text")).agg(
+    texts = accepted_lines(lines).groupBy("stn", "tm", F.col("line").alias("text")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),

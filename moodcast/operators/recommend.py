@@ -14,6 +14,7 @@ from moodcast.functions.dates import iso_day, to_date_key
 from moodcast.operators.knn import nearest_k
 from moodcast.operators.profile import CONTEXT
 from moodcast.schemas import FEATURES
+from moodcast.session import ensure_checkpoint_dir
 
 DEFAULT_K = 3
 ZSCORE_K = 5
@@ -130,6 +131,10 @@ def recommend(
     independent of which days asked for it; requests then join to the scores.
     """
     groups = snapshot.select("market", "dt", "weather_code", "temp_code").distinct()
+    # Centroids are few (markets x 24) and feed both the scoring and the split
+    # between nearest and fallback groups: materialise them once.
+    ensure_checkpoint_dir(centroids.sparkSession)
+    centroids = centroids.checkpoint(eager=True)
     scores = nearest_tracks_per_context(centroids, candidates, k)
     return answer_groups(groups, scores, centroids, fallback_picks(chart, k), catalog)
 
