@@ -52,3 +52,13 @@ def prev_day_key(c: Column) -> Column:
 def iso_day(c: Column) -> Column:
     """``YYYYMMDD`` to ``YYYY-MM-DD``."""
     return F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))
+
+
+def date_spine(start: Column, end: Column) -> Column:
+    """Every day key from ``start`` to ``end`` (``YYYYMMDD``), both inclusive; empty when start is after end.
+
+    Use with ``explode``; one row per day.
+    """
+    a, b = key_to_date(start), key_to_date(end)
+    days = F.when(a <= b, F.sequence(a, b, F.expr("interval 1 day"))).otherwise(F.array().cast("array<date>"))
+    return F.transform(days, lambda d: F.date_format(d, DAY_KEY_FORMAT))

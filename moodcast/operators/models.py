@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodcast.functions.dates import next_day_key
 from moodcast.operators.knn import scaled_distance
-from moodcast.operators.profile import CONTEXT, context_centroids, usable_profile
+from moodcast.operators.profile import context_centroids, usable_profile
 from moodcast.schemas import FEATURES
 
 DEFAULT_CUTOFF = "20240501"
@@ -107,8 +107,6 @@ def context_forecast(days: DataFrame, transitions: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["CONTEXT", "context_forecast", "holdout_accuracy", "nearest_centroid_assignment"]
-
 
 def forecast_backtest(days: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Scores the Markov next-day forecast on days from ``cutoff`` on, per station.

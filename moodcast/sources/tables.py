@@ -31,3 +31,34 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = False)
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
     return df
+
+
+def read_days(spark: SparkSession, path: str, schema, start: str | None = None, end: str | None = None) -> DataFrame:
+    """A ``dt``-partitioned table written by the jobs, optionally limited to ``start``..``end``.
+
+    The schema keeps ``dt`` as text and the day bounds become partition filters,
+    so only the requested day folders are listed and read.
+    """
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    if start is not None:
+        df = df.where(df["dt"] >= start)
+    if end is not None:
+        df = df.where(df["dt"] <= end)
+    return df
+
+
+def read_profile(spark: SparkSession, path: str, weather_code: int | None = None, temp_code: int | None = None,
+                 start: str | None = None, end: str | None = None) -> DataFrame:
+    """The profile table, pruned to one context and/or a day range by partition filters."""
+    from moodcast.operators.profile import PROFILE_COLUMNS
+
+    schema = (
+        "market string, track_id string, artist_names string, track_name string, streams bigint, "
+        "bpm int, danceability int, happiness int, dt string, weather_code int, temp_code int"
+    )
+    df = read_days(spark, path, schema, start, end)
+    if weather_code is not None:
+        df = df.where(df["weather_code"] == weather_code)
+    if temp_code is not None:
+        df = df.where(df["temp_code"] == temp_code)
+    return df.select(*PROFILE_COLUMNS)

@@ -96,3 +96,54 @@ def test_ledger_reader(spark, scratch):
         fh.write("track,day\nt1,20240101\n")
     with pytest.raises(LedgerFormatError):
         read_ledger(spark, bad)
+
+
+def test_retry_job_stores_recovered_and_keeps_failures(spark, data_dir, scratch):
+    from moodcast.operators import features
+    from moodcast.plans.retry import retry_failures
+    from moodcast.sources.tables import read_table
+
+    root = os.path.join(data_dir, "odd")
+    store_path = os.path.join(scratch, "store")
+    read_table(spark, root, "track_features").write.parquet(store_path)
+    ledger_path = os.path.join(scratch, "ledger.parquet")
+    read_table(spark, root, "fetch_failures").write.parquet(ledger_path)
+    pages = read_table(spark, root, "track_pages")
+    expected = features.remaining_ledger(read_table(spark, root, "fetch_failures"),
+                                         read_table(spark, root, "track_features"), pages)
+    n = retry_failures(spark, ledger_path, store_path, pages, os.path.join(scratch, "ledger2"), "parquet")
+    assert n == expected.count()
+    got = read_ledger(spark, os.path.join(scratch, "ledger2"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    store = spark.read.parquet(store_path)
+    assert store.count() == store.select("track_id").distinct().count()
+
+
+def test_date_spine(spark):
+    from moodcast.functions.dates import date_spine
+
+    df = spark.createDataFrame([("20240228", "20240301"), ("20240105", "20240105"), ("20240105", "20240101")],
+                               "a string, b string")
+    got = [r[0] for r in df.select(date_spine(F.col("a"), F.col("b"))).collect()]
+    assert got == [["20240228", "20240229", "20240301"], ["20240105"], []]
+
+
+def test_profile_reader_prunes_partitions(spark, scratch):
+    import contextlib
+    import io
+
+    from moodcast.sources.tables import read_profile
+
+    path = os.path.join(scratch, "profile")
+    rows = spark.createDataFrame(
+        [("kr", "a", "A", "x", 1, 100, 50, 50, 1, 2, "20240101"), ("kr", "b", "B", "y", 2, 90, 40, 40, 0, 0, "20240102")],
+        "market string, track_id string, artist_names string, track_name string, streams bigint, bpm int, "
+        "danceability int, happiness int, weather_code int, temp_code int, dt string",
+    )
+    replace_days_nested(rows, path, ["20240101", "20240102"], ["weather_code", "temp_code"])
+    df = read_profile(spark, path, weather_code=1, temp_code=2)
+    assert [r["track_id"] for r in df.collect()] == ["a"]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    assert "PartitionFilters" in buf.getvalue() and "weather_code" in buf.getvalue().split("PartitionFilters")[1]
