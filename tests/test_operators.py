@@ -13,6 +13,7 @@ from moodcast.operators import weather_context as wx
 from moodcast.schemas import CHART_ROWS, WEATHER_LINES
 
 
+# Observation payload lines below are made up for the tests.
 def _line(tm="202401010700", stn="108", ta="1.5", rn="-9.0", rn_day="-", ca="5", extra=None):
     toks = [tm, stn, "20", "2.7", "23", "10.0", "63", "1011.1", "1020.7", "5", "1.7", ta, "-7.2", "57.6", "3.7",
             rn, rn_day, "-9.0", "-9.0", "-9.0", "-9.0", "-9.0", "1", "22", "40", ca, "1", "16", "ScAs", "-9", "-9",
