@@ -80,7 +80,10 @@ def nearest_k(
 
     # Bounds of points and query means give the pyramid height (a handful of scalars).
     bounds = pts.agg(*[x for i in range(d) for x in (F.min(f"_x{i}"), F.max(f"_x{i}"))]).first()
-    qbounds = q.agg(*[x for i in range(d) for x in (F.min(f"_m{i}"), F.max(f"_m{i}"))]).first()
+    # One pass over the materialised queries gives their bounds and scale patterns.
+    qstats = q.agg(*[x for i in range(d) for x in (F.min(f"_m{i}"), F.max(f"_m{i}"))],
+                   F.collect_set("_pat").alias("_pats")).first()
+    qbounds = list(qstats)[: 2 * d] if qstats is not None else None
     if bounds is None or bounds[0] is None or qbounds is None or qbounds[0] is None:
         return _empty(spark, queries, key, point_id)
     span = 0.0
@@ -90,7 +93,7 @@ def nearest_k(
         span = max(span, hi - lo)
     top_level = max(0, math.ceil(math.log2(span + 2.0)))
     levels = list(range(top_level + 1))
-    patterns = sorted(r["_pat"] for r in q.select("_pat").distinct().collect())
+    patterns = sorted(qstats["_pats"])
 
     results = []
     if 0 in patterns:
