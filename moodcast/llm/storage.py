@@ -1,0 +1,20 @@
+"""Intermediate tables in the shared folder of the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from moodcast.session import work_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the checkpoint folder and read back.
+
+    This cuts the lineage (a lost executor costs a reread, not a recomputation),
+    fixes the result of expressions that depend on how rows are dealt, and tells
+    Spark the size of the table, so that it broadcasts only what is small.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
