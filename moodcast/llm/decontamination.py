@@ -117,9 +117,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
 
     places = windows.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "n", "k")).alias("places"))
     places = stored(places.toDF("_id", "_hash", "places"), "benchmark-places")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     cut = (
-        docs.join(places, same)
+        texts.join(places, same)
         .select("_id", "_hash", "places", _tokens(F.col("text")).alias("tokens"))
         .select(
             "_id",
@@ -172,5 +173,6 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """``docs`` without those that hold a benchmark item."""
     found = contaminated(docs, benchmark, similarity).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     found = stored(found.distinct(), "contaminated")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(found, same, "left_anti")
+    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return whole.join(found, same, "left_anti").select("document.*")

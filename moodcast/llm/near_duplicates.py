@@ -151,7 +151,8 @@ def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int
     """``docs`` with one row of each component: that of the smallest id."""
     prints = fingerprinted(docs, shingle)
     first = groups(prints, radius).select(F.col("id").alias("_id"), F.col("hash").alias("_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("document"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     # Rows that repeat an id and its text have all got here; one of them stays.
     place = F.row_number().over(Window.partitionBy("_id", "_hash").orderBy(F.lit(0)))
-    return docs.join(first, same).withColumn("_place", place).where("_place = 1").select(*docs.columns)
+    return whole.join(first, same).withColumn("_place", place).where("_place = 1").select("document.*")

@@ -100,7 +100,7 @@ def _special(text: Column) -> Column:
 def measured(docs: DataFrame) -> DataFrame:
     """``docs`` plus a struct ``quality``: counts, repetition and both histograms."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    split = docs.select("*", F.struct(words(text).alias("words"), _special(text).alias("special")).alias("quality"))
+    split = docs.withColumn("quality", F.struct(words(text).alias("words"), _special(text).alias("special")))
     tokens, special = F.col("quality.words"), F.col("quality.special")
     common = F.filter(tokens, lambda w: w.isin(COMMON_WORDS))
     word_counts = let(
@@ -133,10 +133,11 @@ def _classes() -> Column:
 def references(measured_docs: DataFrame) -> DataFrame:
     """One row per language: the summed histograms ``ref_classes`` and ``ref_words``.
 
-    Documents with symbols are left out where others exist: running text has hardly
-    any, and the reference should show the language, not its share of rubbish.
+    Documents with symbols or mostly in capitals are left out where others exist: the
+    reference should show running text, not the corpus' share of rubbish.
     """
-    plain = F.col("quality.n_symbols") == 0
+    q = F.col("quality")
+    plain = (q["n_symbols"] == 0) & (5 * q["n_capitals"] < q["word_chars"])
 
     def total(array: Column, n: int) -> Column:
         return F.array(*[F.coalesce(F.sum(F.when(plain, array[i])), F.sum(array[i])) for i in range(n)])
@@ -187,5 +188,6 @@ def good_documents(docs: DataFrame) -> DataFrame:
     The references are stored first. The documents are then measured again and judged in
     one pass, which is cheaper than moving their texts to a stored verdict.
     """
-    known = stored(references(measured(docs)), "language-references")
-    return judged(measured(docs), known).where("quality.kept").select(*docs.columns)
+    known = stored(references(measured(docs.select("text", "lang"))), "language-references")
+    whole = docs.select("text", "lang", F.struct("*").alias("document"))
+    return judged(measured(whole), known).where("quality.kept").select("document.*")

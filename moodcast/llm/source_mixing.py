@@ -208,7 +208,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     copies = mixed_copies(docs, **options).select(*[F.col(k).alias(f"_{k}") for k in keys], "n_rows", "copies")
     decided = F.struct(F.col("n_rows"), F.col("copies"))
     copies = copies.where("copies > 0").select(*[f"_{k}" for k in keys], decided.alias("_mix"))
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    hashed = docs.select("doc_id", "source", F.xxhash64("text").alias("_hash"), F.struct("*").alias("document"))
     same = (
         F.col("doc_id").eqNullSafe(F.col("_doc_id"))
         & F.col("source").eqNullSafe(F.col("_source"))
@@ -221,5 +221,5 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
         joined.withColumn("_times", times)
         .where("_times > 0")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_times")))
-        .select(*docs.columns)
+        .select("document.*")
     )

@@ -44,7 +44,7 @@ END = 0
 DICTIONARY_BYTES = 1 << 16
 DICTIONARY_DOCS = 1000
 #: Words whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _RUN = re.compile(r" (?!\S)")
@@ -217,7 +217,9 @@ def read_token_files(written: DataFrame, folder: str) -> DataFrame:
                         ["doc_id", "start", "ids"],
                     )
 
-    files_each = based.select("path", "before").repartition("path")
+    # A given number of partitions keeps Spark from merging these few rows into one task.
+    parts = int(written.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files_each = based.select("path", "before").repartition(parts, "path")
     return files_each.mapInArrow(read, "doc_id long, start long, ids binary")
 
 

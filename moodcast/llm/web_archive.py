@@ -161,7 +161,9 @@ def read_archive(written: DataFrame, chunk: int = CHUNK) -> DataFrame:
         if rows:
             yield batch_of(rows)
 
-    return written.select("path").repartition("path").mapInArrow(read, CHUNK_ROWS)
+    # A given number of partitions keeps Spark from merging these few rows into one task.
+    parts = int(written.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return written.select("path").repartition(parts, "path").mapInArrow(read, CHUNK_ROWS)
 
 
 def archived(pages: DataFrame, written_at: str = "2024-01-01T00:00:00Z") -> DataFrame:
