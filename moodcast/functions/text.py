@@ -11,14 +11,19 @@ TRACK_URI_PREFIX = "spotify:track:"
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
+def trimmed(c: Column) -> Column:
+    """Text without blanks, tabs and line ends around it."""
+    return F.trim(c, F.lit(" \t\r\n"))
+
+
 def safe_bigint(c: Column) -> Column:
     """Trimmed text read as a whole number, else NULL ('', 'n/a', '12.0', '120.5')."""
-    t = F.trim(c)
+    t = trimmed(c)
     return F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
 
 
 def safe_int(c: Column) -> Column:
-    t = F.trim(c)
+    t = trimmed(c)
     return F.when(t.rlike(_INTEGER), t.try_cast("int"))
 
 

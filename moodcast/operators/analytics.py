@@ -74,16 +74,20 @@ def temperature_streams_correlation(chart: DataFrame, markets: DataFrame, days:
     ).select("market", F.col("ta_mean").alias("x"), F.col("day_streams").cast("double").alias("y"))
     # Pearson from centred sums: the means come first, so large stream counts do
     # not cancel catastrophically.
-    means = counted.groupBy("market").agg(F.avg("x").alias("mx"), F.avg("y").alias("my"), F.count(F.lit(1)).alias("n"))
+    # Rounding leaves a tiny variance of equal values, so that is told by their range.
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    means = counted.groupBy("market").agg(
+        F.avg("x").alias("mx"), F.avg("y").alias("my"), F.count(F.lit(1)).alias("n"), varies.alias("varies")
+    )
     centred = counted.join(means, "market").select(
-        "market", "n", (F.col("x") - F.col("mx")).alias("dx"), (F.col("y") - F.col("my")).alias("dy")
+        "market", "n", "varies", (F.col("x") - F.col("mx")).alias("dx"), (F.col("y") - F.col("my")).alias("dy")
     )
-    sums = centred.groupBy("market", "n").agg(
+    sums = centred.groupBy("market", "n", "varies").agg(
         F.sum(F.col("dx") * F.col("dy")).alias("sxy"),
         F.sum(F.col("dx") * F.col("dx")).alias("sxx"),
         F.sum(F.col("dy") * F.col("dy")).alias("syy"),
     )
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    ok = F.col("varies") & (F.col("sxx") > 0) & (F.col("syy") > 0)
     return sums.select(
         "market",
         F.col("n").cast("bigint").alias("n_days"),

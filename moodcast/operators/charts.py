@@ -9,11 +9,11 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodcast.functions.dates import next_day_key, prev_day_key
-from moodcast.functions.text import safe_bigint, safe_int, track_id_from_uri
+from moodcast.functions.text import safe_bigint, safe_int, track_id_from_uri, trimmed
 
 FILE_PATTERN = r"^charts/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
 # Days on chart at or above which a track is a long-running hit, left out of profiles.
@@ -31,7 +31,7 @@ def _with_file_keys(rows: DataFrame) -> DataFrame:
     return (
         rows.withColumn("market", F.when(day.isNotNull(), market))
         .withColumn("dt", F.date_format(day, "yyyyMMdd"))
-        .withColumn("rank_int", F.when(F.trim("rank").rlike(r"^[0-9]+$"), F.trim("rank").try_cast("int")))
+        .withColumn("rank_int", F.when(trimmed(F.col("rank")).rlike(r"^[0-9]+$"), trimmed(F.col("rank")).try_cast("int")))
         .withColumn("rank_int", F.when(F.col("rank_int") > 0, F.col("rank_int")))
     )
 
@@ -60,8 +60,19 @@ def classify_chart_rows(rows: DataFrame) -> DataFrame:
 
 
 def clean_chart_rows(rows: DataFrame) -> DataFrame:
-    """Kept rows with typed columns plus the raw fields later checks read."""
-    kept = classify_chart_rows(rows).where(F.col("drop_reason").isNull())
+    """Kept rows with typed columns plus the raw fields later checks read.
+
+    Keeps what ``classify_chart_rows`` gives no reason to drop, but moves the rows only
+    once: superseded loads go by a join with one small row per file, and one window
+    finds the first line of each rank.
+    """
+    current = rows.join(_latest_loads(rows), "file_name").where(
+        ~F.coalesce(F.col("loaded_at") < F.col("latest_loaded_at"), F.lit(False))
+    )
+    keyed = _with_file_keys(current).where(F.col("dt").isNotNull() & F.col("rank_int").isNotNull())
+    first_line = F.min("line_no").over(Window.partitionBy("file_name", "loaded_at", "rank_int"))
+    repeats = F.col("loaded_at").isNotNull() & (F.col("line_no") > F.col("first_line_no"))
+    kept = keyed.withColumn("first_line_no", first_line).where(~F.coalesce(repeats, F.lit(False)))
     return kept.select(
         "market",
         "dt",
@@ -83,6 +94,13 @@ def clean_chart(rows: DataFrame) -> DataFrame:
     return clean_chart_rows(rows).select(*CHART_COLUMNS)
 
 
+def reject_days(rejects: DataFrame) -> DataFrame:
+    """Adds ``reject_day``, the chart day in the file's name; 'none' where there is no valid one."""
+    day = F.try_to_date(F.regexp_extract("file_name", FILE_PATTERN, 2), "yyyy-MM-dd")
+    named = F.coalesce(F.col("file_name").rlike(FILE_PATTERN), F.lit(False))
+    return rejects.withColumn("reject_day", F.coalesce(F.when(named, F.date_format(day, "yyyyMMdd")), F.lit("none")))
+
+
 def chart_rejects(rows: DataFrame) -> DataFrame:
     return classify_chart_rows(rows).where(F.col("drop_reason").isNotNull()).select(
         "row_id", "file_name", "loaded_at", "line_no", "rank", F.col("drop_reason").alias("reason")
@@ -90,7 +108,7 @@ def chart_rejects(rows: DataFrame) -> DataFrame:
 
 
 def chart_load_audit(rows: DataFrame) -> DataFrame:
-    rank_ok = F.trim("rank").rlike(r"^[0-9]+$") & (F.trim("rank").try_cast("int") > 0)
+    rank_ok = trimmed(F.col("rank")).rlike(r"^[0-9]+$") & (trimmed(F.col("rank")).try_cast("int") > 0)
     loads = rows.groupBy("file_name", "loaded_at").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(~F.coalesce(rank_ok, F.lit(False))).alias("n_header"),

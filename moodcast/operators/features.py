@@ -45,9 +45,10 @@ def earliest_page_features(pages: DataFrame) -> DataFrame:
 
 def new_store_records(store: DataFrame, pages: DataFrame) -> DataFrame:
     """Records for tracks absent from the store that have a successful page."""
+    # Known tracks go first, so only pages of new ones are parsed.
+    unknown = pages.join(store.select("track_id"), "track_id", "left_anti")
     return (
-        earliest_page_features(pages)
-        .join(store.select("track_id"), "track_id", "left_anti")
+        earliest_page_features(unknown)
         .select("track_id", *FEATURES, F.col("fetched_at").alias("stored_at"))
     )
 
@@ -70,7 +71,7 @@ def tracks_missing_features(chart: DataFrame, store: DataFrame) -> DataFrame:
 def refresh_outcomes(chart: DataFrame, store: DataFrame, pages: DataFrame) -> DataFrame:
     """For each charted track the store lacks: 'stored' with its earliest page, else 'failed'."""
     work = tracks_missing_features(chart, store).select("track_id", F.col("last_dt").alias("date"))
-    found = earliest_page_features(pages)
+    found = earliest_page_features(pages.join(work.select("track_id"), "track_id", "left_semi"))
     joined = work.join(found, "track_id", "left")
     stored = F.col("page_id").isNotNull()
     return joined.select(
@@ -97,7 +98,7 @@ def retry_candidates(ledger: DataFrame, store: DataFrame) -> DataFrame:
 
 def remaining_ledger(ledger: DataFrame, store: DataFrame, pages: DataFrame) -> DataFrame:
     """Ledger entries still failing: not stored and without any successful page."""
-    recovered = page_features(pages).select("track_id")
+    recovered = page_features(pages.join(ledger.select("track_id"), "track_id", "left_semi")).select("track_id")
     return (
         ledger.select("track_id", "date").distinct()
         .join(store.select("track_id"), "track_id", "left_anti")

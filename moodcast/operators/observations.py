@@ -66,14 +66,25 @@ def _is_accepted(norm: Column) -> Column:
         & _first(norm).rlike(r"^[0-9]{12}$")
         & stn.rlike(r"^[+-]?[0-9]+(\.0+)?$")
         & F.coalesce(stn.try_cast("double") != MISSING_NUMBER, F.lit(False))
+        & stn.try_cast("double").try_cast("int").isNotNull()
     )
 
 
+def _number(tok: Column) -> Column:
+    """A plain decimal number, else NULL.
+
+    A cast alone also reads ``5d``, ``NaN`` and ``Infinity``. These end in a letter, and
+    all letters sort after the digits and the point; what overflows isn't finite.
+    """
+    value = tok.try_cast("double")
+    return F.when((F.substring(tok, -1, 1) <= "9") & (F.abs(value) < float("inf")), value)
+
+
 def typed_token(tok: Column, kind: str) -> Column:
     """A token read as ``kind``; sentinels and non-numbers become NULL."""
     if kind == "string":
         return F.when((tok != MISSING_TOKEN) & F.coalesce(tok.try_cast("double") != MISSING_NUMBER, F.lit(True)), tok)
-    value = tok.try_cast("double")
+    value = _number(tok)
     present = value != MISSING_NUMBER
     if kind == "double":
         return F.when(present, value)

@@ -25,6 +25,10 @@ FALLBACK_SEED = "moodcast-fallback-v1"
 # re-runs of one day agree.
 FALLBACK_ROTATION_DAYS = 7
 
+RECOMMENDATION_SCHEMA = (
+    "market string, dt string, weather_code int, temp_code int, rank int, track_id string, "
+    "artist_names string, track_name string, strategy string, distance double"
+)
 RECOMMENDATION_COLUMNS = [
     "market", "dt", "weather_code", "temp_code", "rank", "track_id", "artist_names", "track_name",
     "strategy", "distance",

@@ -15,8 +15,9 @@ from moodcast.functions.weather import (
 from moodcast.schemas import CLASSIFICATION_MEASURES
 
 # Measures are reported with at most two decimals; summing them as decimals keeps
-# day means exact, so a mean of 0.1, 0.2 and -0.3 is 0, not 1.9e-17.
-EXACT = "decimal(18,2)"
+# day means exact, so a mean of 0.1, 0.2 and -0.3 is 0, not 1.9e-17. Values beyond
+# that type are no measures and count as missing.
+EXACT = "decimal(24,2)"
 SNAPSHOT_HHMM = "0700"
 
 
@@ -24,8 +25,9 @@ def daily_context(obs: DataFrame) -> DataFrame:
     """One row per (stn, dt): means of the six measures and the day's context."""
     aggs = [F.count(F.lit(1)).alias("n_obs")]
     for m in CLASSIFICATION_MEASURES:
-        aggs.append(F.sum(F.col(m).cast(EXACT)).alias(f"{m}_sum"))
-        aggs.append(F.count(m).alias(f"{m}_n"))
+        exact = F.col(m).try_cast(EXACT)
+        aggs.append(F.try_sum(exact).alias(f"{m}_sum"))
+        aggs.append(F.count(exact).alias(f"{m}_n"))
     days = obs.groupBy("stn", "dt").agg(*aggs)
     sums = {m: F.col(f"{m}_sum") for m in CLASSIFICATION_MEASURES}
     counts = {m: F.col(f"{m}_n") for m in CLASSIFICATION_MEASURES}

@@ -62,9 +62,9 @@ def _read_back(spark: SparkSession, path: str, template: DataFrame) -> DataFrame
     return spark.read.schema(template.schema).option("basePath", path).parquet(path)
 
 
-def _read_dt(spark: SparkSession, path: str) -> DataFrame:
-    """A day-partitioned table with ``dt`` kept as text (directory names look numeric)."""
-    return spark.read.option("basePath", path).parquet(path).withColumn("dt", F.col("dt").cast("string"))
+def _read_dt(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A day-partitioned table with ``dt`` kept as text, also while it has no rows yet."""
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def read_store(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -95,8 +95,12 @@ def backfill(spark: SparkSession, raw_root: str, out_root: str, start: str, end:
     raw_chart = read_table(spark, raw_root, "chart_rows")
     chart = charts.clean_chart(raw_chart).where(in_range)
     replace_partitions(chart, out.chart)
-    rejects = charts.chart_rejects(raw_chart).withColumn("reject_day", F.date_format("loaded_at", "yyyyMMdd"))
-    replace_partitions(rejects.where(F.col("reject_day").between(start, end)), out.chart_rejects, ["reject_day"])
+    rejects = charts.reject_days(charts.chart_rejects(raw_chart))
+    replace_partitions(
+        rejects.where(F.col("reject_day").between(start, end) | (F.col("reject_day") == "none")),
+        out.chart_rejects,
+        ["reject_day"],
+    )
     chart_back = _read_back(spark, out.chart, chart).where(in_range)
 
     # Features: seed the store once, then append records for new tracks only.
@@ -153,10 +157,15 @@ def daily_refresh(spark: SparkSession, raw_root: str, out_root: str, day: str) -
     backfill(spark, raw_root, out_root, day, day)
     markets = read_table(spark, raw_root, "markets")
     requests = read_table(spark, raw_root, "rec_requests").where(to_date_key(F.col("ds")) == day)
-    obs_back = _read_dt(spark, out.observations).where(F.col("dt") == day)
+    obs_type = observations.observations(read_table(spark, raw_root, "weather_lines")).schema
+    obs_back = _read_dt(spark, out.observations, obs_type).where(F.col("dt") == day)
     snapshot = wx.request_snapshot_context(requests, markets, obs_back)
-    history = _read_dt(spark, out.profile).select(*profile.PROFILE_COLUMNS)
-    chart_all = _read_dt(spark, out.chart)
+    chart_all = _read_dt(spark, out.chart, charts.clean_chart(read_table(spark, raw_root, "chart_rows")).schema)
+    day_type = wx.daily_context(obs_back).schema
+    profile_type = profile.build_profile(
+        chart_all, read_store(spark, out), markets, _read_dt(spark, out.day_context, day_type)
+    ).schema
+    history = _read_dt(spark, out.profile, profile_type).select(*profile.PROFILE_COLUMNS)
     recs = recommend.recommend(
         snapshot,
         profile.context_centroids(history),

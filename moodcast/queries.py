@@ -417,21 +417,36 @@ def recommendation_file_scan(spark, root):
 
 
 def backfill_range(spark, root):
-    """Rebuilds every table for the whole span of charted days; rows per table and day."""
+    """Rebuilds every table for all days with weather or a chart; rows per table and day."""
     from moodcast.plans.pipeline import backfill
     from moodcast.session import work_dir
 
-    span = _chart(spark, root).agg(F.min("dt").alias("a"), F.max("dt").alias("b")).first()
-    return backfill(spark, root, work_dir(spark, "backfill"), span["a"], span["b"])
+    first, last = _span(spark, root)
+    return backfill(spark, root, work_dir(spark, "backfill"), first, last)
+
+
+def _span(spark, root) -> tuple[str, str]:
+    """First and last day of the observations and the chart."""
+    lines = observations.accepted_lines(_read(spark, root, "weather_lines"))
+    days = _chart(spark, root).select("dt").union(lines.select(F.substring("tm", 1, 8)))
+    valid = days.where(F.try_to_date("dt", "yyyyMMdd").isNotNull())
+    span = valid.agg(F.min("dt").alias("a"), F.max("dt").alias("b")).first()
+    return span["a"], span["b"]
 
 
 def daily_refresh_run(spark, root):
-    """Runs the whole chain for the latest charted day; rows per table written."""
-    from moodcast.plans.pipeline import daily_refresh
+    """Runs the whole chain for the latest charted day; rows per table written.
+
+    The days before are built first, so that the day's recommendations rest on the whole
+    history, as they do where the chain runs every day.
+    """
+    from moodcast.plans.pipeline import backfill, daily_refresh
     from moodcast.session import work_dir
 
+    out = work_dir(spark, "daily")
     day = _chart(spark, root).agg(F.max("dt").alias("d")).first()["d"]
-    return daily_refresh(spark, root, work_dir(spark, "daily"), day)
+    backfill(spark, root, out, _span(spark, root)[0], day)
+    return daily_refresh(spark, root, out, day)
 
 
 # Streaming ------------------------------------------------------------------------
@@ -518,8 +533,8 @@ def streaming_request_recommendations(spark, root):
         picks=recommend.fallback_picks(chart),
         catalog=charts.track_catalog(chart),
     ))
-    recs = spark.read.option("basePath", f"{out}/recommendations").parquet(f"{out}/recommendations")
-    return recs.withColumn("dt", F.col("dt").cast("string")).select(*recommend.RECOMMENDATION_COLUMNS)
+    recs = spark.read.schema(recommend.RECOMMENDATION_SCHEMA).option("basePath", f"{out}/recommendations")
+    return recs.parquet(f"{out}/recommendations").select(*recommend.RECOMMENDATION_COLUMNS)
 
 
 _SNAPSHOT_OBS = ["stn", "tm", "dt", "ta", "rn", "rn_day", "sd_hr3", "sd_day", "ca_tot"]

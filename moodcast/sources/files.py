@@ -62,8 +62,12 @@ def observation_csv_schema() -> T.StructType:
 
 
 def read_observation_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Observation CSV with a header, as written by ``write_observation_csv``; empty is NULL."""
-    return spark.read.schema(observation_csv_schema()).option("header", True).option("basePath", path).csv(path)
+    """Observation CSV with a header, as written by ``write_observation_csv``; empty is NULL.
+
+    Columns go by the names in the header, whatever their order.
+    """
+    named = spark.read.option("header", True).option("basePath", path).csv(path)
+    return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in observation_csv_schema()])
 
 
 def read_chart_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -73,10 +77,9 @@ def read_chart_csv(spark: SparkSession, path: str) -> DataFrame:
     file name, relative to the folder holding ``charts/``, carries market and
     day; ``loaded_at`` is the file's modification time.
     """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in CHART_CSV_COLUMNS])
+    # Without a schema columns go by the names in the header, and all are text.
     rows = (
-        spark.read.schema(schema)
-        .option("header", True)
+        spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", False)
         .option("recursiveFileLookup", True)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ITEMS = "array<struct<track_id:string,artist_names:string,track_name:string>>"
+KEYS = ("track_id", "artist_names", "track_name")
 PATH_PATTERN = r"recommendations/([^/]+)/([0-9]{4})-([0-9]{2})-([0-9]{2})\.json$"
 
 
@@ -27,8 +28,17 @@ def scan_documents(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
         F.regexp_extract("file", PATH_PATTERN, 1).alias("market"),
         F.concat(*[F.regexp_extract("file", PATH_PATTERN, i) for i in (2, 3, 4)]).alias("dt"),
         F.from_json("value", ITEMS, {"mode": "PERMISSIVE"}).alias("items"),
+        F.from_json("value", "array<map<string,string>>", {"mode": "PERMISSIVE"}).alias("objects"),
+        F.col("value").rlike(r"^\s*\[").alias("is_array"),
     )
-    ok = F.col("items").isNotNull() & (F.col("market") != "")
+
+    # A single object also reads as an array of one, and missing keys read as NULL.
+    def has_keys(item: Column) -> Column:
+        found = [F.coalesce(F.map_contains_key(item, key), F.lit(False)) for key in KEYS]
+        return found[0] & found[1] & found[2]
+
+    well_formed = F.coalesce(F.forall("objects", has_keys), F.lit(False))
+    ok = F.col("items").isNotNull() & F.col("is_array") & well_formed & (F.col("market") != "")
     rows = parsed.where(ok).select("market", "dt", F.posexplode("items").alias("pos", "item")).select(
         "market",
         "dt",
