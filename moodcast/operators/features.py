@@ -146,3 +146,30 @@ def feature_store_quality(store: DataFrame) -> DataFrame:
         F.min("stored_at").alias("first_stored_at"),
         F.max("stored_at").alias("last_stored_at"),
     )
+
+
+def stored_feature_changes(store: DataFrame, pages: DataFrame) -> DataFrame:
+    """Features that a track's newest page with cards would fill or change in the store."""
+    known = page_features(pages.join(store.select("track_id"), "track_id", "left_semi")).where("has_cards")
+    newest = known.groupBy("track_id").agg(F.max(F.struct("fetched_at", "page_id", *FEATURES)).alias("page"))
+    pairs = [
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("stored_value"), F.col(f"page.{c}").cast("bigint").alias("page_value"))
+        for c in FEATURES
+    ]
+    changed = F.col("page_value").isNotNull() & ~F.col("page_value").eqNullSafe(F.col("stored_value"))
+    return (
+        store.join(newest, "track_id")
+        .select("track_id", F.explode(F.array(*pairs)).alias("x"), "page.page_id", "stored_at", "page.fetched_at")
+        .select("track_id", "x.*", "page_id", "stored_at", "fetched_at")
+        .where(changed)
+        .select(
+            "track_id",
+            "feature",
+            F.when(F.col("stored_value").isNull(), "filled").otherwise("changed").alias("change"),
+            "stored_value",
+            "page_value",
+            "page_id",
+            "stored_at",
+            "fetched_at",
+        )
+    )

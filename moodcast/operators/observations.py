@@ -153,6 +153,19 @@ def observations(lines: DataFrame) -> DataFrame:
     return parse_fields(winners).withColumn("dt", F.substring("tm", 1, 8)).select(*OBSERVATION_COLUMNS)
 
 
+def corrected(obs: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``obs`` after reissued lines replaced or added whole observations.
+
+    Among several corrections of one station and hour the latest issue wins, whatever
+    the fetch time of the observation it replaces.
+    """
+    lines = corrections.select(
+        F.col("correction_id").alias("line_id"), F.col("issued_at").alias("fetched_at"), "line"
+    )
+    new = observations(lines)
+    return obs.join(new.select("stn", "tm"), ["stn", "tm"], "left_anti").select(*OBSERVATION_COLUMNS).unionByName(new)
+
+
 def typed_accepted(lines: DataFrame) -> DataFrame:
     """Every accepted line, typed, before choosing one per ``(stn, tm)``."""
     return parse_fields(accepted_lines(lines)).withColumn("dt", F.substring("tm", 1, 8))

@@ -83,3 +83,22 @@ def context_has_history(markets: DataFrame, centroids: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce(F.col("n_rows") > 0, F.lit(False)).alias("has_history"),
     )
+
+
+def context_shift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Market-days whose weather context differs between two loads of the profile."""
+
+    def contexts(profile: DataFrame, prefix: str) -> DataFrame:
+        return profile.groupBy("market", "dt").agg(
+            F.first("weather_code").alias(f"{prefix}_weather"),
+            F.first("temp_code").alias(f"{prefix}_temp"),
+            F.count(F.lit(1)).cast("bigint").alias(f"{prefix}_tracks"),
+        )
+
+    same = F.col("old_weather").eqNullSafe(F.col("new_weather")) & F.col("old_temp").eqNullSafe(F.col("new_temp"))
+    return (
+        contexts(before, "old")
+        .join(contexts(after, "new"), ["market", "dt"])
+        .where(~same)
+        .select("market", "dt", "old_weather", "old_temp", "new_weather", "new_temp", F.col("old_tracks").alias("n_tracks"))
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodcast.functions.dates import iso_day, to_date_key
+from moodcast.functions.dates import iso_day, next_day_key, to_date_key
 from moodcast.operators.knn import nearest_k
 from moodcast.operators.profile import CONTEXT
 from moodcast.schemas import FEATURES
@@ -221,3 +221,37 @@ def recommendation_digest(recs: DataFrame, link_prefix: str = "https://open.spot
         F.lit("\n\n"), body, F.lit("\n\nSee you tomorrow with music for your day."),
     )
     return grouped.select("market", "dt", F.size("items").cast("int").alias("n_items"), text.alias("message"))
+
+
+def repeated_share(recs: DataFrame) -> DataFrame:
+    """Per market, the share of recommended tracks that the day before had as well."""
+    groups = recs.select("market", "dt").distinct()
+    pairs = groups.join(groups.select("market", next_day_key(F.col("dt")).alias("dt")), ["market", "dt"], "left_semi")
+    before = recs.select("market", next_day_key(F.col("dt")).alias("dt"), "track_id").distinct()
+    later = recs.join(pairs, ["market", "dt"], "left_semi").select("market", "dt", "track_id")
+    marked = later.join(before.withColumn("repeated", F.lit(True)), ["market", "dt", "track_id"], "left")
+    counted = marked.groupBy("market", "dt").agg(F.count(F.lit(1)).alias("n"), F.count("repeated").alias("r"))
+    return counted.groupBy("market").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.sum("n").alias("n_tracks"),
+        F.sum("r").alias("n_repeated"),
+        (F.sum("r") / F.sum("n")).alias("repeat_share"),
+    )
+
+
+def fallback_rotation(picks: DataFrame) -> DataFrame:
+    """Per market and week, whether the random picks differ between the days and within each day."""
+    days = picks.groupBy("market", "dt").agg(
+        F.array_sort(F.collect_set("track_id")).alias("tracks"), F.count(F.lit(1)).alias("n")
+    )
+    monday = F.date_format(F.date_trunc("week", F.try_to_date("dt", "yyyyMMdd")), "yyyyMMdd")
+    return (
+        days.groupBy("market", monday.alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n_days"),
+            F.sum("n").alias("n_picks"),
+            F.sum(F.col("n") - F.size("tracks")).alias("n_repeats"),
+            F.countDistinct("tracks").alias("n_sets"),
+        )
+        .withColumn("rotates", F.col("n_sets") == F.col("n_days"))
+    )

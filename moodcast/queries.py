@@ -543,3 +543,25 @@ _SNAPSHOT_OBS = ["stn", "tm", "dt", "ta", "rn", "rn_day", "sd_hr3", "sd_day", "c
 def context_forecast_backtest(spark, root):
     """Next-day context forecast scored on later days against a persistence baseline."""
     return models.forecast_backtest(_days(spark, root))
+
+
+def recommendation_overlap(spark, root):
+    """Share of recommended tracks repeated from the day before, per market."""
+    return recommend.repeated_share(recommend_tracks(spark, root))
+
+
+def fallback_rotation_check(spark, root):
+    """Whether random picks rotate over each week and never repeat a track within a day."""
+    return recommend.fallback_rotation(random_fallback_tracks(spark, root))
+
+
+def profile_context_shift(spark, root):
+    """Market-days that weather corrections moved to another context."""
+    obs = observations.corrected(_obs(spark, root), _read(spark, root, "weather_corrections"))
+    after = profile.build_profile(_chart(spark, root), _store(spark, root), _read(spark, root, "markets"), wx.daily_context(obs))
+    return profile.context_shift(_profile(spark, root), after)
+
+
+def stored_feature_changes(spark, root):
+    """What the newest pages would fill or change in the feature store."""
+    return features.stored_feature_changes(_store(spark, root), _read(spark, root, "track_pages"))

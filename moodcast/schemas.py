@@ -75,6 +75,14 @@ REC_REQUESTS = struct(
     ("requested_at", TS),
 )
 
+WEATHER_CORRECTIONS = struct(
+    ("correction_id", LONG),
+    ("station", INT),
+    ("dt", STR),
+    ("issued_at", TS),
+    ("line", STR),
+)
+
 RAW_TABLES: dict[str, T.StructType] = {
     "weather_lines": WEATHER_LINES,
     "chart_rows": CHART_ROWS,
@@ -82,6 +90,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "track_pages": TRACK_PAGES,
     "fetch_failures": FETCH_FAILURES,
     "markets": MARKETS,
+    "weather_corrections": WEATHER_CORRECTIONS,
     "rec_requests": REC_REQUESTS,
 }
 
