@@ -218,7 +218,7 @@ def recommendation_digest(recs: DataFrame, link_prefix: str = "https://open.spot
     body = F.array_join(F.transform("items", line), "\n")
     text = F.concat(
         F.lit("# Music for today's weather\n\n## "), F.col("market"), F.lit(" - "), iso_day(F.col("dt")),
-        F.lit("\n\n"), body, F.lit("\n\nSee you tomorrow with music for your day."),
+        F.lit("\n\n"), body,
     )
     return grouped.select("market", "dt", F.size("items").cast("int").alias("n_items"), text.alias("message"))
 
