@@ -3,15 +3,19 @@
 Scoring every query against every point grows with queries x points. Instead the
 search is pruned on a grid pyramid and expressed as equi-joins only:
 
-1. Each point is counted in the cells of a pyramid of grids, cell size 2**L.
-2. For each query, the smallest level L* whose 3x3x3 block of cells around the
+1. Of the points that agree in all features only the k smallest ids can be among the
+   nearest, so the others are left out. Features are whole numbers in a narrow range,
+   which bounds what is left, however many tracks there are.
+2. Each point is counted in the cells of a pyramid of grids, cell size 2**L.
+3. For each query, the smallest level L* whose 3x3x3 block of cells around the
    query holds at least k points gives an upper bound on the k-th smallest
    distance: every point of that block lies within two cells of the query.
-3. Only cells that can hold a point within that bound are joined to the points;
-   their exact distances are ranked and the k smallest kept.
+4. Only cells that can hold a point within that bound are joined to the points;
+   their exact distances are ranked and the k smallest kept. Regions end where the
+   points do, and a region of over ``MAX_CELLS`` cells takes those of a coarser grid.
 
 The answer is exact: every point nearer than the k-th neighbour lies in the joined
-cells. The work per query follows the point density near it, not the point count.
+cells.
 
 Distance is the sum over features of ((x - mean) / scale) ** 2; a feature whose
 scale is 0 or NULL adds nothing (its axis is collapsed in the grid).
@@ -20,6 +24,7 @@ scale is 0 or NULL adds nothing (its axis is collapsed in the grid).
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +32,8 @@ from pyspark.sql import functions as F
 from moodcast.session import ensure_checkpoint_dir
 
 _TIE_DIGITS = 9
+#: Grid cells that one query is joined to, at most.
+MAX_CELLS = 1024
 
 
 def _term(x: Column, mean: Column, scale: Column) -> Column:
@@ -63,7 +70,9 @@ def nearest_k(
     ensure_checkpoint_dir(spark)
     d = len(features)
     pts = points.select(F.col(point_id).alias("_pid"), *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
-    pts = pts.dropna()
+    alike = Window.partitionBy(*[f"_x{i}" for i in range(d)]).orderBy("_pid")
+    pts = pts.dropna().withColumn("_nth", F.row_number().over(alike)).where(F.col("_nth") <= k).drop("_nth")
+    pts = pts.checkpoint(eager=True)
     scale_cols = [
         F.col(f"{f}{scale_suffix}").cast("double") if scale_suffix else F.lit(1.0) for f in features
     ]
@@ -100,7 +109,7 @@ def nearest_k(
         results.append(_all_ties(pts, q.where(F.col("_pat") == 0), k))
     graded = [p for p in patterns if p != 0]
     if graded:
-        results.append(_grid_search(pts, q.where(F.col("_pat") != 0), d, k, graded, levels, top_level))
+        results.append(_grid_search(pts, q.where(F.col("_pat") != 0), d, k, graded, levels, list(bounds)))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -126,12 +135,14 @@ def _cell(x: Column, level: Column) -> Column:
     return F.floor(x / F.pow(F.lit(2.0), level)).cast("long")
 
 
-def _grid_search(pts, q, d, k, patterns, levels, top_level) -> DataFrame:
+def _grid_search(pts, q, d, k, patterns, levels, bounds) -> DataFrame:
+    """The search for queries with a scale; ``bounds`` are the least and largest value of each feature."""
+
     def masked(col: Column, i: int) -> Column:
         # Collapsed axes put every point in cell 0.
         return F.when((F.col("_pat").bitwiseAND(F.lit(1 << i))) != 0, col).otherwise(F.lit(0.0))
 
-    # 1. Pyramid of cell counts, one per scale pattern and level.
+    # Pyramid of cell counts, one per scale pattern and level.
     pyramid_src = pts.withColumn("_pat", F.explode(F.array(*[F.lit(p) for p in patterns]))).withColumn(
         "_lvl", F.explode(F.array(*[F.lit(v) for v in levels]))
     )
@@ -140,7 +151,7 @@ def _grid_search(pts, q, d, k, patterns, levels, top_level) -> DataFrame:
         F.count(F.lit(1)).alias("_n")
     )
 
-    # 2. Count points in the 3x3x3 block around each query at every level.
+    # Count points in the 3x3x3 block around each query at every level.
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     blocks = q.withColumn("_lvl", F.explode(F.array(*[F.lit(v) for v in levels])))
     for i in range(d):
@@ -154,27 +165,37 @@ def _grid_search(pts, q, d, k, patterns, levels, top_level) -> DataFrame:
         .agg(F.sum("_n").alias("_n"))
     )
     chosen = counted.groupBy("_q").agg(F.min(F.when(F.col("_n") >= k, F.col("_lvl"))).alias("_best"))
-    q2 = q.join(chosen, "_q", "left").withColumn("_lvl", F.coalesce(F.col("_best"), F.lit(top_level)))
+    q2 = q.join(chosen, "_q", "left").withColumn("_lvl", F.coalesce(F.col("_best"), F.lit(levels[-1])))
     q2 = q2.checkpoint(eager=True)
 
-    # 3. Upper bound on the k-th distance, then the cells that can beat it.
+    # Upper bound on the k-th distance, then the ranges that can beat it.
     size = F.pow(F.lit(2.0), F.col("_lvl"))
     bound = None
     for i in range(d):
         s = F.col(f"_s{i}")
         term = F.when(s.isNotNull() & (s != 0), F.pow(F.lit(2.0) * size / s, 2)).otherwise(F.lit(0.0))
         bound = term if bound is None else bound + term
-    q2 = q2.withColumn("_bound", bound)
-    region = q2
+    region = q2.withColumn("_bound", bound)
     for i in range(d):
-        active_i = (F.col("_pat").bitwiseAND(F.lit(1 << i))) != 0
         # A hair of slack keeps a point lying exactly on the bound inside the region.
         half = F.sqrt(F.col("_bound")) * F.abs(F.col(f"_s{i}")) * (1 + 1e-9) + 1e-9
-        lo = _cell(F.col(f"_m{i}") - half, F.col("_lvl"))
-        hi = _cell(F.col(f"_m{i}") + half, F.col("_lvl"))
-        region = region.withColumn(
-            f"_c{i}", F.explode(F.when(active_i, F.sequence(lo, hi)).otherwise(F.array(F.lit(0).cast("long"))))
-        )
+        least, largest = F.lit(bounds[2 * i]), F.lit(bounds[2 * i + 1])
+        region = region.withColumns({
+            f"_lo{i}": masked(F.greatest(F.col(f"_m{i}") - half, least), i),
+            f"_hi{i}": masked(F.least(F.col(f"_m{i}") + half, largest), i),
+        })
+
+    # The finest grid from the query's level on that covers its region with few cells.
+    def n_cells(level: Column) -> Column:
+        sides = [_cell(F.col(f"_hi{i}"), level) - _cell(F.col(f"_lo{i}"), level) + 1 for i in range(d)]
+        return reduce(lambda a, b: a * b, [F.greatest(x, F.lit(0)).cast("double") for x in sides])
+
+    fitting = F.filter(F.array(*map(F.lit, levels)), lambda v: (v >= F.col("_lvl")) & (n_cells(v) <= MAX_CELLS))
+    region = region.withColumn("_lvl", F.coalesce(F.get(fitting, F.lit(0)), F.lit(levels[-1])))
+    # A range that ends before it starts lies beyond all points.
+    for i in range(d):
+        lo, hi = _cell(F.col(f"_lo{i}"), F.col("_lvl")), _cell(F.col(f"_hi{i}"), F.col("_lvl"))
+        region = region.withColumn(f"_c{i}", F.explode(F.when(lo <= hi, F.sequence(lo, hi))))
 
     used = sorted({(r["_pat"], r["_lvl"]) for r in region.select("_pat", "_lvl").distinct().collect()})
     combos = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(v).alias("v")) for p, v in used])

@@ -142,6 +142,27 @@ def test_grid_search_equals_brute_force(spark):
             assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for (_, a), b in zip(ranks, dists)), q
 
 
+def test_nearest_tracks_among_many_alike_and_with_uneven_spreads(spark):
+    rng = random.Random(11)
+    points = [(f"a{i:05d}", 120, 50, 50) for i in range(3000)]
+    points += [(f"b{i:05d}", rng.randint(60, 200), rng.randint(0, 100), rng.randint(0, 100)) for i in range(3000)]
+    queries = [("uneven", (120.4, 48.0, 52.0), (0.1, 25.0, 25.0)), ("far", (400.0, -50.0, 20.0), (25.0, 0.1, 25.0)),
+               ("flat", (90.2, 10.0, 80.0), (0.0, 0.1, 25.0)), ("even", (120.0, 50.0, 50.0), (10.0, 10.0, 10.0))]
+    feats = ["bpm", "danceability", "happiness"]
+    stored = spark.createDataFrame(points, "track_id string, bpm int, danceability int, happiness int")
+    asked = spark.createDataFrame(
+        [(q, *m, *s) for q, m, s in queries],
+        "q string, " + ", ".join(f"{f}_mean double" for f in feats) + ", " + ", ".join(f"{f}_sd double" for f in feats),
+    )
+    got = knn.nearest_k(stored, asked, key=["q"], features=feats, k=5, scale_suffix="_sd").collect()
+    for q, mean, scale in queries:
+        def distance(point):
+            return sum(((x - m) / s) ** 2 for x, m, s in zip(point[1:], mean, scale) if s)
+
+        want = sorted((round(distance(p), 9), p[0]) for p in points)[:5]
+        assert [r["track_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["q"] == q] == [t for _, t in want], q
+
+
 def test_fallback_is_reproducible_and_distinct(spark):
     chart = spark.createDataFrame(
         [("kr", "20240101", i, f"t{i}") for i in range(1, 40)] + [("xx", "20240101", 1, "only"),
