@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodcast.functions.dates import next_day_key
+from moodcast.functions.dates import key_to_date, next_day_key
 from moodcast.operators.knn import scaled_distance
 from moodcast.operators.profile import context_centroids, usable_profile
 from moodcast.schemas import FEATURES
@@ -140,3 +140,72 @@ def forecast_backtest(days: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFram
         (F.col("n_correct") / F.col("n_test")).alias("accuracy"),
         (F.col("n_persistence_correct") / F.col("n_test")).alias("persistence_accuracy"),
     )
+
+
+def weather_regression(profile: DataFrame, markets: DataFrame, days: DataFrame) -> DataFrame:
+    """How temperature and wet weather move each audio feature of a market, apart from the season.
+
+    A least-squares fit over days of the day's mean feature on the day's mean temperature,
+    on whether it was wet, and on the days since the market's first one. The fit is solved
+    from the correlations of the three inputs, so each market needs one small aggregate.
+    All coefficients are NULL where the inputs don't settle the fit.
+    """
+    weather = days.where(F.col("ta_mean").isNotNull()).select(F.col("stn").alias("station"), "dt", "ta_mean", "weather_code")
+    inputs = ["ta", "wet", "trend"]
+    daily = (
+        profile.dropna(subset=FEATURES)
+        .groupBy("market", "dt")
+        .agg(*[F.avg(f).alias(f) for f in FEATURES])
+        .join(markets.select("market", "station").distinct(), "market")
+        .join(weather, ["station", "dt"])
+        .select(
+            "market",
+            F.col("ta_mean").alias("ta"),
+            F.coalesce(F.col("weather_code").isin(2, 3), F.lit(False)).cast("double").alias("wet"),
+            F.unix_date(key_to_date(F.col("dt"))).cast("double").alias("trend"),
+            *FEATURES,
+        )
+        .unpivot(["market", *inputs], FEATURES, "feature", "y")
+    )
+    pairs = [("ta", "wet"), ("ta", "trend"), ("wet", "trend")]
+    sums = daily.groupBy("market", "feature").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg("y").alias("y_mean"),
+        F.var_pop("y").alias("y_var"),
+        (F.min("y") == F.max("y")).alias("constant"),
+        F.min("trend").alias("first_day"),
+        *[F.avg(x).alias(f"{x}_mean") for x in inputs],
+        *[F.when(F.min(x) < F.max(x), F.stddev_pop(x)).alias(f"{x}_sd") for x in inputs],
+        *[F.covar_pop(x, "y").alias(f"{x}_y") for x in inputs],
+        *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs],
+    )
+    sums = sums.withColumns({f"{a}_{b}": F.col(f"{a}_{b}") / (F.col(f"{a}_sd") * F.col(f"{b}_sd")) for a, b in pairs})
+
+    def r(a: str, b: str) -> F.Column:
+        return F.lit(1.0) if a == b else F.col(f"{a}_{b}" if (a, b) in pairs else f"{b}_{a}")
+
+    def cofactor(a: str, b: str) -> F.Column:
+        # Rows and columns taken cyclically carry the sign.
+        i, j = inputs.index(a), inputs.index(b)
+        (p, q), (s, t) = ([inputs[(k + 1) % 3], inputs[(k + 2) % 3]] for k in (i, j))
+        return r(p, s) * r(q, t) - r(p, t) * r(q, s)
+
+    determinant = sum(r("ta", x) * cofactor("ta", x) for x in inputs)
+    settled = (F.col("n_days") > len(inputs)) & (determinant > TIE)
+    solved = sums.withColumns({
+        f"{a}_coef": F.when(
+            settled,
+            sum(cofactor(a, b) * F.col(f"{b}_y") / F.col(f"{b}_sd") for b in inputs) / determinant / F.col(f"{a}_sd"),
+        )
+        for a in inputs
+    })
+    centre = {"ta": F.col("ta_mean"), "wet": F.col("wet_mean"), "trend": F.col("trend_mean") - F.col("first_day")}
+    explained = sum(F.col(f"{x}_coef") * F.col(f"{x}_y") for x in inputs)
+    return solved.select(
+        "market",
+        "feature",
+        "n_days",
+        (F.col("y_mean") - sum(F.col(f"{x}_coef") * centre[x] for x in inputs)).alias("intercept"),
+        *[f"{x}_coef" for x in inputs],
+        F.when(~F.col("constant"), explained / F.col("y_var")).alias("r2"),
+    )

@@ -12,6 +12,8 @@ only one line per station-hour pays for the 46-field parse.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,12 +82,17 @@ def _number(tok: Column) -> Column:
     return F.when((F.substring(tok, -1, 1) <= "9") & (F.abs(value) < float("inf")), value)
 
 
-def typed_token(tok: Column, kind: str) -> Column:
-    """A token read as ``kind``; sentinels and non-numbers become NULL."""
+def typed_token(tok: Column, kind: str, exempt: bool = False) -> Column:
+    """A token read as ``kind``; sentinels and non-numbers become NULL.
+
+    ``exempt`` keeps -9 as a value, for measures that can really have it.
+    """
     if kind == "string":
+        if exempt:
+            return F.when(tok != MISSING_TOKEN, tok)
         return F.when((tok != MISSING_TOKEN) & F.coalesce(tok.try_cast("double") != MISSING_NUMBER, F.lit(True)), tok)
     value = _number(tok)
-    present = value != MISSING_NUMBER
+    present = value.isNotNull() if exempt else value != MISSING_NUMBER
     if kind == "double":
         return F.when(present, value)
     if kind == "int":
@@ -123,11 +130,14 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds the 44 typed value columns parsed from the normalised line in ``line_col``."""
+def parse_fields(df: DataFrame, line_col: str = "line", exempt: Collection[str] = ()) -> DataFrame:
+    """Adds the 44 typed value columns parsed from the normalised line in ``line_col``.
+
+    ``exempt`` names measures in which -9 is a value rather than a missing one.
+    """
     toks = df.withColumn("_toks", F.split(F.col(line_col), " "))
     typed = [
-        typed_token(F.get(F.col("_toks"), i), kind).alias(name)
+        typed_token(F.get(F.col("_toks"), i), kind, name in exempt).alias(name)
         for i, (name, kind) in enumerate(OBSERVATION_FIELDS)
         if name not in ("tm", "stn")
     ]
@@ -147,10 +157,10 @@ def latest_lines(accepted: DataFrame) -> DataFrame:
     )
 
 
-def observations(lines: DataFrame) -> DataFrame:
+def observations(lines: DataFrame, exempt: Collection[str] = ()) -> DataFrame:
     """Typed, de-duplicated observations, one per station and hour."""
     winners = latest_lines(accepted_lines(lines))
-    return parse_fields(winners).withColumn("dt", F.substring("tm", 1, 8)).select(*OBSERVATION_COLUMNS)
+    return parse_fields(winners, exempt=exempt).withColumn("dt", F.substring("tm", 1, 8)).select(*OBSERVATION_COLUMNS)
 
 
 def corrected(obs: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -212,3 +222,9 @@ def latest_per_key_typed(typed: DataFrame) -> DataFrame:
         *[F.col(f"w.{c}").alias(c) for c in OBSERVATION_VALUES],
         F.col("w.line_id").alias("line_id"), F.col("w.fetched_at").alias("fetched_at"),
     )
+
+
+def station_hours(obs: DataFrame, station: int, first_hour: int = 0, last_hour: int = 23) -> DataFrame:
+    """Observations of one station from ``first_hour`` to ``last_hour`` of each day, both included."""
+    hours = F.substring("tm", 9, 2).between(f"{first_hour:02d}", f"{last_hour:02d}")
+    return obs.where((F.col("stn") == station) & hours)

@@ -135,6 +135,26 @@ def recommend(
     independent of which days asked for it; requests then join to the scores.
     """
     groups = snapshot.select("market", "dt", "weather_code", "temp_code").distinct()
+    return recommend_groups(groups, centroids, candidates, chart, catalog, k)
+
+
+def next_day_groups(markets: DataFrame, days: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Each market with the day after its station's latest one, and the context expected then.
+
+    The codes are NULL where the forecast doesn't reach that day.
+    """
+    latest = days.groupBy("stn").agg(next_day_key(F.max("dt")).alias("dt"))
+    expected = forecast.select("stn", F.col("forecast_dt").alias("dt"), "weather_code", "temp_code")
+    return (
+        markets.select("market", F.col("station").alias("stn")).distinct()
+        .join(latest.join(expected, ["stn", "dt"], "left"), "stn")
+        .select("market", "dt", "weather_code", "temp_code")
+    )
+
+
+def recommend_groups(groups: DataFrame, centroids: DataFrame, candidates: DataFrame, chart: DataFrame,
+                     catalog: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """k named tracks for each (market, dt, weather_code, temp_code) in ``groups``."""
     # Centroids are few (markets x 24) and feed both the scoring and the split
     # between nearest and fallback groups: materialise them once.
     ensure_checkpoint_dir(centroids.sparkSession)

@@ -13,7 +13,8 @@ Output layout under ``out_root``::
     chart/dt=...                   cleaned chart
     chart_rejects/reject_day=...   quarantined chart rows
     feature_store/                 the feature store (append-only)
-    fetch_failures/                failure ledger (CSV)
+    fetch_failures/                failures of this chain's own fetches (CSV)
+    open_failures/dt=...           what is left of all failures after the day's retry
     profile/dt=.../weather_code=.../temp_code=...
     recommendations/dt=...         recommendation rows
     documents/recommendations/<market>/<YYYY-MM-DD>.json
@@ -23,17 +24,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.functions.dates import to_date_key
+from moodcast.functions.dates import is_valid_yyyymmdd, to_date_key
 from moodcast.operators import charts, features, observations, profile, recommend
 from moodcast.operators import weather_context as wx
 from moodcast.schemas import TRACK_FEATURES
 from moodcast.session import ensure_checkpoint_dir
 from moodcast.sinks.documents import write_documents
 from moodcast.sinks.ledger import append_failures
-from moodcast.sinks.partitioned import replace_days_nested, replace_partitions
+from moodcast.sinks.partitioned import replace_days, replace_days_nested, replace_partitions
 from moodcast.sources.ledger import read_ledger
 from moodcast.sources.tables import read_table
 
@@ -51,6 +52,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def _within(day: Column, start: str | None, end: str | None) -> Column:
+    """Whether a day lies in the range; without bounds every row does, also one without a day."""
+    return F.lit(True) if start is None else day.between(start, end)
+
+
 def _days_between(start: str, end: str) -> list[str]:
     from datetime import datetime, timedelta
 
@@ -71,22 +77,24 @@ def read_store(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.schema(TRACK_FEATURES).parquet(layout.feature_store)
 
 
-def backfill(spark: SparkSession, raw_root: str, out_root: str, start: str, end: str) -> DataFrame:
+def backfill(spark: SparkSession, raw_root: str, out_root: str, start: str | None = None,
+             end: str | None = None) -> DataFrame:
     """Rebuilds observations, day contexts, chart, features and profile for ``start``..``end``.
 
-    Days are ``YYYYMMDD``, both inclusive. Returns rows per table and day as
-    written, read back from the tables.
+    Days are ``YYYYMMDD``, both inclusive; without them all days are built. Rejected rows
+    that name no valid day are quarantined whatever the range. Returns rows per table and
+    day as written, read back from the tables.
     """
     ensure_checkpoint_dir(spark)
     out = Layout(out_root)
-    days = _days_between(start, end)
-    in_range = F.col("dt").between(start, end)
+    in_range = _within(F.col("dt"), start, end)
 
     # Weather: typed observations and their rejects, then day contexts.
     lines = read_table(spark, raw_root, "weather_lines", spread=True)
     obs = observations.observations(lines).where(in_range)
     replace_partitions(obs, out.observations)
-    replace_partitions(observations.rejected_lines(lines).where(in_range), out.observation_rejects)
+    rejected = observations.rejected_lines(lines)
+    replace_partitions(rejected.where(in_range | ~is_valid_yyyymmdd(F.col("dt"))), out.observation_rejects)
     obs_back = _read_back(spark, out.observations, obs).where(in_range)
     day_ctx = wx.daily_context(obs_back)
     replace_partitions(day_ctx, out.day_context)
@@ -97,29 +105,29 @@ def backfill(spark: SparkSession, raw_root: str, out_root: str, start: str, end:
     replace_partitions(chart, out.chart)
     rejects = charts.reject_days(charts.chart_rejects(raw_chart))
     replace_partitions(
-        rejects.where(F.col("reject_day").between(start, end) | (F.col("reject_day") == "none")),
+        rejects.where(_within(F.col("reject_day"), start, end) | (F.col("reject_day") == "none")),
         out.chart_rejects,
         ["reject_day"],
     )
     chart_back = _read_back(spark, out.chart, chart).where(in_range)
 
-    # Features: seed the store once, then append records for new tracks only.
+    # Features: seed the store once, then append records for new tracks only. Charted
+    # tracks that no page has shown yet are failures, to be tried again later.
     if not _exists(spark, out.feature_store):
         read_table(spark, raw_root, "track_features").write.parquet(out.feature_store)
     store = read_store(spark, out)
     pages = read_table(spark, raw_root, "track_pages", spread=True)
-    outcomes = features.refresh_outcomes(chart_back, store, pages).checkpoint(eager=True)
-    stored = outcomes.where(F.col("outcome") == "stored").join(
-        features.earliest_page_features(pages).select("track_id", F.col("fetched_at").alias("stored_at")), "track_id"
-    ).select(*features.STORE_COLUMNS)
-    stored.write.mode("append").parquet(out.feature_store)
+    features.new_store_records(store, pages).checkpoint(eager=True).write.mode("append").parquet(out.feature_store)
     ledger = read_ledger(spark, out.fetch_failures)
-    failed = outcomes.where(F.col("outcome") == "failed").select("track_id", "date").join(
-        ledger, ["track_id", "date"], "left_anti"
-    )
+    missing = features.tracks_missing_features(chart_back, read_store(spark, out))
+    failed = missing.select("track_id", F.col("last_dt").alias("date")).join(ledger, ["track_id", "date"], "left_anti")
     append_failures(failed, out.fetch_failures)
 
     # Profile: fresh chart rows with features and context, whole days replaced.
+    if start is None:
+        days = [r[0] for r in chart_back.select("dt").distinct().collect()]
+    else:
+        days = _days_between(start, end)
     prof = profile.build_profile(
         chart_back, read_store(spark, out), read_table(spark, raw_root, "markets"),
         _read_back(spark, out.day_context, day_ctx).where(in_range),
@@ -128,7 +136,19 @@ def backfill(spark: SparkSession, raw_root: str, out_root: str, start: str, end:
     return written_summary(spark, out, start, end)
 
 
-def written_summary(spark: SparkSession, out: Layout, start: str, end: str) -> DataFrame:
+def retry_open_failures(spark: SparkSession, raw_root: str, out: Layout, day: str) -> None:
+    """Checks all known failures against the store, and keeps those still open as the day's ledger.
+
+    Known are the failures of the raw ledger and those of this chain. Fetched pages are in
+    the store by now, so a track missing there has failed again. Each day has a ledger of
+    its own, and none when nothing is open.
+    """
+    known = read_table(spark, raw_root, "fetch_failures").unionByName(read_ledger(spark, out.fetch_failures))
+    left = known.distinct().join(read_store(spark, out).select("track_id"), "track_id", "left_anti")
+    replace_days(left.withColumn("dt", F.lit(day)), out.open_failures, [day])
+
+
+def written_summary(spark: SparkSession, out: Layout, start: str | None, end: str | None) -> DataFrame:
     """Rows per table and day in the written tables, for ``start``..``end``."""
     parts = []
     for table in ("observations", "day_context", "chart", "profile"):
@@ -136,7 +156,7 @@ def written_summary(spark: SparkSession, out: Layout, start: str, end: str) -> D
         if _exists(spark, path):
             df = spark.read.option("basePath", path).parquet(path)
             parts.append(
-                df.where(F.col("dt").cast("string").between(start, end))
+                df.where(_within(F.col("dt").cast("string"), start, end))
                 .groupBy(F.col("dt").cast("string").alias("dt"))
                 .agg(F.count(F.lit(1)).alias("n_rows"))
                 .withColumn("table", F.lit(table))
@@ -148,13 +168,14 @@ def written_summary(spark: SparkSession, out: Layout, start: str, end: str) -> D
 
 
 def daily_refresh(spark: SparkSession, raw_root: str, out_root: str, day: str) -> DataFrame:
-    """One day's whole chain: ingest, features, profile, recommend and publish.
+    """One day's whole chain: ingest, features, retry of failures, profile, recommend and publish.
 
     Recommendations use the profile of every day written so far, so a daily run
     after a backfill sees the whole history.
     """
     out = Layout(out_root)
     backfill(spark, raw_root, out_root, day, day)
+    retry_open_failures(spark, raw_root, out, day)
     markets = read_table(spark, raw_root, "markets")
     requests = read_table(spark, raw_root, "rec_requests").where(to_date_key(F.col("ds")) == day)
     obs_type = observations.observations(read_table(spark, raw_root, "weather_lines")).schema

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from moodcast.operators import analytics, approx, charts, features, models, observations, profile, recommend
 from moodcast.operators import weather_context as wx
+from moodcast.session import stored
 from moodcast.sources.tables import read_table
 
 
@@ -103,6 +104,18 @@ def snapshot_codes_strict(spark, root):
     return wx.snapshot_codes_strict(_obs(spark, root))
 
 
+def station_day_files(spark, root, station: int = 108, first_hour: int = 0, last_hour: int = 23, exempt=()):
+    """One station's observations, written as one CSV file per day and read back."""
+    from moodcast.session import work_dir
+    from moodcast.sinks.station_files import write_station_days
+    from moodcast.sources.files import read_station_days
+
+    out = work_dir(spark, "station-days")
+    obs = observations.observations(_read(spark, root, "weather_lines"), exempt)
+    write_station_days(observations.station_hours(obs, station, first_hour, last_hour), out)
+    return read_station_days(spark, out)
+
+
 def station_missing_rates(spark, root):
     """How often each classification input is missing per station."""
     return wx.station_missing_rates(_obs(spark, root))
@@ -305,10 +318,35 @@ def random_fallback_tracks(spark, root):
 
 def recommend_tracks(spark, root):
     """Three named tracks per requested market-day, nearest or fallback."""
-    chart = _chart(spark, root)
+    obs, chart = _shared(spark, root)
     return recommend.recommend(
-        _snapshot(spark, root),
-        _centroids(spark, root),
+        wx.request_snapshot_context(_read(spark, root, "rec_requests"), _read(spark, root, "markets"), obs),
+        _history(spark, root, wx.daily_context(obs), chart),
+        features.complete_features(_store(spark, root)),
+        chart,
+        charts.track_catalog(chart),
+    )
+
+
+def _shared(spark, root) -> tuple[DataFrame, DataFrame]:
+    """Observations (what contexts need of them) and the clean chart, each computed once."""
+    return stored(_obs(spark, root).select(*_SNAPSHOT_OBS), "observations"), stored(_chart(spark, root), "chart")
+
+
+def _history(spark, root, days, chart) -> DataFrame:
+    """Centroids of each market's contexts."""
+    built = profile.build_profile(chart, _store(spark, root), _read(spark, root, "markets"), days)
+    return profile.context_centroids(built)
+
+
+def next_day_recommendations(spark, root):
+    """Each market's three tracks for tomorrow, by the weather expected then."""
+    obs, chart = _shared(spark, root)
+    days = stored(wx.daily_context(obs), "days")
+    forecast = models.context_forecast(days, wx.context_transitions(days))
+    return recommend.recommend_groups(
+        recommend.next_day_groups(_read(spark, root, "markets"), days, forecast),
+        _history(spark, root, days, chart),
         features.complete_features(_store(spark, root)),
         chart,
         charts.track_catalog(chart),
@@ -449,6 +487,21 @@ def daily_refresh_run(spark, root):
     return daily_refresh(spark, root, out, day)
 
 
+def chain_row_accounting(spark, root):
+    """Runs the whole chain over all days and tells what became of every raw row."""
+    from moodcast.plans.accounting import row_outcomes
+    from moodcast.plans.pipeline import Layout, backfill, retry_open_failures
+    from moodcast.session import work_dir
+    from moodcast.sinks.partitioned import replace_partitions
+
+    out = Layout(work_dir(spark, "accounting"))
+    day = "all"
+    backfill(spark, root, out.root)
+    retry_open_failures(spark, root, out, day)
+    replace_partitions(recommend_tracks(spark, root), out.recommendations)
+    return row_outcomes(spark, root, out.root, day)
+
+
 # Streaming ------------------------------------------------------------------------
 # Each job streams the raw table through the same merge a landing folder would
 # get, with a fresh checkpoint, and returns the resulting table.
@@ -540,6 +593,14 @@ def streaming_request_recommendations(spark, root):
 _SNAPSHOT_OBS = ["stn", "tm", "dt", "ta", "rn", "rn_day", "sd_hr3", "sd_day", "ca_tot"]
 
 
+def weather_feature_regression(spark, root):
+    """What temperature, wet weather and the season do to each market's audio features."""
+    days = stored(_days(spark, root), "days")
+    markets = _read(spark, root, "markets")
+    built = profile.build_profile(_chart(spark, root), _store(spark, root), markets, days)
+    return models.weather_regression(built, markets, days)
+
+
 def context_forecast_backtest(spark, root):
     """Next-day context forecast scored on later days against a persistence baseline."""
     return models.forecast_backtest(_days(spark, root))

@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 
-def write_documents(docs: DataFrame, root: str) -> DataFrame:
-    """Writes each row's ``json`` to ``root/<path>`` and returns ``path, n_bytes`` per file (lazy)."""
+def write_documents(docs: DataFrame, root: str, content: str = "json") -> DataFrame:
+    """Writes each row's ``content`` to ``root/<path>`` and returns ``path, n_bytes`` per file (lazy)."""
     target = root.rstrip("/")
 
     def write(batches):
@@ -22,7 +22,7 @@ def write_documents(docs: DataFrame, root: str) -> DataFrame:
         filesystem, base = fs.FileSystem.from_uri(target)
         for pdf in batches:
             sizes = []
-            for rel, text in zip(pdf["path"], pdf["json"]):
+            for rel, text in zip(pdf["path"], pdf[content]):
                 full = f"{base}/{rel}"
                 filesystem.create_dir(full.rsplit("/", 1)[0], recursive=True)
                 data = text.encode("utf-8")
@@ -31,4 +31,4 @@ def write_documents(docs: DataFrame, root: str) -> DataFrame:
                 sizes.append(len(data))
             yield pd.DataFrame({"path": pdf["path"], "n_bytes": pd.Series(sizes, dtype="int64")})
 
-    return docs.select("path", "json").mapInPandas(write, "path string, n_bytes long")
+    return docs.select("path", content).mapInPandas(write, "path string, n_bytes long")

@@ -70,6 +70,30 @@ def read_observation_csv(spark: SparkSession, path: str) -> DataFrame:
     return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in observation_csv_schema()])
 
 
+def read_station_days(spark: SparkSession, path: str) -> DataFrame:
+    """Files as written by ``write_station_days``: ``file_name``, ``dt`` and the 46 fields.
+
+    Each file is read by its own header, so files may differ in the order of their columns.
+    """
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="weather_raw-*.csv").select(
+        F.col("_metadata.file_name").alias("file_name"), F.split("value", "\r?\n").alias("lines")
+    )
+    columns = ", ".join(f"c{i} string" for i in range(len(OBSERVATION_FIELDS)))
+    parsed = files.select(
+        "file_name",
+        F.split(F.lower(F.col("lines")[0]), ",").alias("header"),
+        F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line"),
+    ).where("line != ''").withColumn("fields", F.from_csv("line", columns))
+    values = F.array(*[F.col(f"fields.c{i}") for i in range(len(OBSERVATION_FIELDS))])
+    named = parsed.select("file_name", "header", values.alias("fields"))
+
+    def field(name: str, kind: str):
+        return F.get("fields", (F.array_position("header", name) - 1).cast("int")).cast(_SPARK_TYPES[kind]).alias(name)
+
+    dt = F.regexp_extract("file_name", r"^weather_raw-(.*)\.csv$", 1)
+    return named.select("file_name", dt.alias("dt"), *[field(name, kind) for name, kind in OBSERVATION_FIELDS])
+
+
 def read_chart_csv(spark: SparkSession, path: str) -> DataFrame:
     """Chart CSV files (``charts/<market>/<YYYY-MM-DD>.csv`` under ``path``) as ``chart_rows``.
 
