@@ -22,6 +22,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.driver.memory", "8g")
+        # Sample tables are single files: deal their rows out before parsing.
+        .config("spark.moodcast.parsePartitions", str(shuffle_partitions))
         # Fall back from whole-stage code generation when a generated method is
         # larger than the JIT compiles (8000 bytes): the 46-field observation
         # parse otherwise runs as interpreted bytecode, several times slower.

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from moodcast.schemas import RAW_TABLES
 
 
+#: Session setting: partitions for tables that are parsed, unset or 0 for those of the scan.
+PARSE_PARTITIONS = "spark.moodcast.parsePartitions"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -19,18 +23,13 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """Reads raw table ``name`` under ``root`` with its declared schema.
 
-    ``spread`` is for tables whose rows feed CPU-heavy parsing: when the scan
-    yields fewer splits than the cluster has cores (a few large files, or one
-    row group), rows are dealt round-robin across that many partitions so the
-    parse runs on every core. A large input already has enough splits and is
-    left alone.
+    ``spread`` is for tables whose rows feed CPU-heavy parsing. Where the session sets
+    ``PARSE_PARTITIONS``, their rows are dealt out over so many partitions first. Set it
+    for input in fewer files than there are cores; large inputs have enough splits.
     """
     df = spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    parts = int(spark.conf.get(PARSE_PARTITIONS, "0")) if spread else 0
+    return df.repartition(parts) if parts else df
 
 
 def read_days(spark: SparkSession, path: str, schema, start: str | None = None, end: str | None = None) -> DataFrame:
