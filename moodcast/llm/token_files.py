@@ -35,8 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodcast.llm import files
-from moodcast.llm.storage import stored
-from moodcast.session import work_dir
+from moodcast.session import stored, work_dir
 
 MAGIC = b"TOKENS01"
 END = 0

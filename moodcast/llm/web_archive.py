@@ -27,8 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodcast.llm import files
-from moodcast.llm.storage import stored
-from moodcast.session import work_dir
+from moodcast.session import stored, work_dir
 
 CHUNK = 1 << 20
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
