@@ -4,8 +4,10 @@ A document is compared with its own language: one histogram counts character
 classes, the other counts common words. The reference of a language is the sum of
 the histograms of all its documents, so it follows the corpus. The Jensen-Shannon
 distance (0 to 1) between document and reference grows when symbols, capitals or
-lists replace running text. Short documents have noisy histograms, so each distance
-counts only from a minimum length on.
+lists replace running text, or when the text is in another language than its label says.
+Short documents have noisy histograms, so each distance counts only from a minimum length
+on, and the limit for words falls with length. A text without any common word is also
+rejected if its language hardly ever has none in so many words.
 
 Everything is built-in column functions in one narrow pass, without a shuffle of
 texts. Results for odd input: a NULL or empty text has no words and fails the length
@@ -36,7 +38,13 @@ MAX_REPEATED_SHARE = 30
 WINDOW = 8
 #: Distances above these reject a document that is long enough for the histogram.
 MAX_CLASS_DISTANCE, MIN_CLASS_CHARS = 0.2, 100
-MAX_WORD_DISTANCE, MIN_COMMON_WORDS = 0.6, 50
+#: The limit with digits as a class of their own: sentences may hold long numbers.
+MAX_DIGIT_DISTANCE = 0.5
+MIN_COMMON_WORDS = 50
+#: The limit for words is the first number plus the second over the root of the word count.
+WORD_DISTANCE, WORD_NOISE = 0.12, 2.2
+#: Chance below which the lack of any common word is no accident.
+MIN_CHANCE = 1e-4
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -118,6 +126,7 @@ def measured(docs: DataFrame) -> DataFrame:
         _repeated_words(tokens).cast("long").alias("n_repeat_words"),
         _count(special, r"\p{Lu}").alias("n_capitals"),
         _count(special, r"[!-/:-@\[-`{-~]").alias("n_punctuation"),
+        _count(special, r"\p{Nd}").alias("n_digits"),
         word_counts.alias("common_words"),
     )
     return split.withColumn("quality", counts)
@@ -126,24 +135,29 @@ def measured(docs: DataFrame) -> DataFrame:
 def _classes() -> Column:
     q = F.col("quality")
     marks = q["n_punctuation"] - q["n_symbols"]
-    rest = q["word_chars"] - q["n_capitals"] - q["n_punctuation"]
-    return F.array(q["n_capitals"], marks, q["n_symbols"], rest)
+    rest = q["word_chars"] - q["n_capitals"] - q["n_punctuation"] - q["n_digits"]
+    return F.array(q["n_capitals"], marks, q["n_symbols"], q["n_digits"], rest)
+
+
+def _without_digits(classes: Column) -> Column:
+    """The histogram of classes with digits among the other characters."""
+    return F.array(classes[0], classes[1], classes[2], classes[3] + classes[4])
 
 
 def references(measured_docs: DataFrame) -> DataFrame:
     """One row per language: the summed histograms ``ref_classes`` and ``ref_words``.
 
-    Documents with symbols or mostly in capitals are left out where others exist: the
-    reference should show running text, not the corpus' share of rubbish.
+    Documents with symbols or with many capitals or digits are left out where others exist:
+    the reference should show running text, not the corpus' share of rubbish.
     """
     q = F.col("quality")
-    plain = (q["n_symbols"] == 0) & (5 * q["n_capitals"] < q["word_chars"])
+    plain = (q["n_symbols"] == 0) & (5 * F.greatest(q["n_capitals"], q["n_digits"]) < q["word_chars"])
 
     def total(array: Column, n: int) -> Column:
         return F.array(*[F.coalesce(F.sum(F.when(plain, array[i])), F.sum(array[i])) for i in range(n)])
 
     return measured_docs.groupBy(F.col("lang").alias("ref_lang")).agg(
-        total(_classes(), 4).alias("ref_classes"),
+        total(_classes(), 5).alias("ref_classes"),
         total(F.col("quality.common_words"), len(dict.fromkeys(COMMON_WORDS)) + 1).alias("ref_words"),
     )
 
@@ -169,15 +183,20 @@ def judged(measured_docs: DataFrame, language_references: DataFrame) -> DataFram
     """``measured_docs`` with the distances, ``base_failed`` and ``kept`` in ``quality``."""
     q = F.col("quality")
     joined = measured_docs.join(language_references, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
+    other = F.element_at("ref_words", -1) / F.aggregate("ref_words", F.lit(0).cast("long"), lambda a, x: a + x)
+    none_common = F.element_at(q["common_words"], -1) == q["n_words"]
     distances = joined.withColumn(
         "quality",
-        q.withField("class_distance", jensen_shannon(_classes(), F.col("ref_classes"))).withField(
-            "word_distance", jensen_shannon(q["common_words"], F.col("ref_words"))
-        ),
+        q.withField("class_distance", jensen_shannon(_classes(), F.col("ref_classes")))
+        .withField("mark_distance", jensen_shannon(_without_digits(_classes()), _without_digits(F.col("ref_classes"))))
+        .withField("word_distance", jensen_shannon(q["common_words"], F.col("ref_words")))
+        .withField("chance", F.when(none_common & (q["n_words"] > 0), F.pow(other, q["n_words"])).otherwise(1.0)),
     ).drop(*language_references.columns)
     failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_SHARE * q["n_words"])
-    far = ((q["word_chars"] >= MIN_CLASS_CHARS) & (q["class_distance"] > MAX_CLASS_DISTANCE)) | (
-        (q["n_words"] >= MIN_COMMON_WORDS) & (q["word_distance"] > MAX_WORD_DISTANCE)
+    limit = WORD_DISTANCE + WORD_NOISE / F.sqrt(q["n_words"])
+    decorated = (q["mark_distance"] > MAX_CLASS_DISTANCE) | (q["class_distance"] > MAX_DIGIT_DISTANCE)
+    far = ((q["word_chars"] >= MIN_CLASS_CHARS) & decorated) | (
+        (q["n_words"] >= MIN_COMMON_WORDS) & ((q["word_distance"] > limit) | (q["chance"] < MIN_CHANCE))
     )
     return distances.withColumn("quality", q.withField("base_failed", failed).withField("kept", ~failed & ~far))
 

@@ -83,6 +83,26 @@ def test_quality_keeps_sentences_and_drops_decoration(spark, no_docs):
     assert quality_rules.good_documents(no_docs).count() == 0
 
 
+def test_quality_drops_numbers_random_words_and_other_languages(spark):
+    # Made-up texts; a fifth of the words of each language are common ones.
+    draw = random.Random(8)
+    common = {"en": COMMON, "de": "der die und den von zu das mit sich des auf für ist im dem nicht ein eine".split()}
+
+    def word():
+        return "".join(draw.choices("abcdefghijklmnop", k=6))
+
+    def text(lang, n):
+        return " ".join(draw.choice(common[lang]) if draw.random() < 0.22 else word() for _ in range(n))
+
+    sizes = (60, 120, 250, 600)
+    clean = [(text(lang, n), lang) for lang in common for n in sizes * 25]
+    bad = [(" ".join(str(draw.randrange(10**6)) for _ in range(n)), "en") for n in sizes]
+    bad += [(" ".join(word() for _ in range(n)), "de") for n in sizes]
+    bad += [(text("de", n), "en") for n in sizes[1:]]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(clean + bad)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules.good_documents(docs).collect()} == set(range(len(clean)))
+
+
 def test_jensen_shannon_distance(spark):
     pairs = [([1, 1], [2, 2]), ([5, 0], [0, 3]), ([0, 0], [0, 0])]
     df = spark.createDataFrame(pairs, "a array<long>, b array<long>")
