@@ -134,6 +134,24 @@ def test_main_text_of_pages(spark):
     assert page_text.extracted(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<article><p class='notice'>x<p>one<p>two</article>", ["one", "two"]),
+        ("<article><ul><li class=ad>x<li>one</ul><p>two</article>", ["one", "two"]),
+        ("<article><div class='no-sidebar'>one</div><section id=related-work>two</section></article>", ["one", "two"]),
+        ("<article>one</article><div class=comments><article>no</article></div>", ["one"]),
+        ("<aside><article>no</article></aside><main>one<div class='site-nav big'>no</div></main>", ["one"]),
+        ("<div class=menu>no<article>one</article>", ["one"]),
+        ("<form><p>no<main>one</main></form>", ["one"]),
+        ("<head><meta charset=x><body><article>one<table class=ad><tr><td>no<td>no</table>two</article>", ["one", "two"]),
+        ("<article>one<div class=ad><span>no</span><div>no</div>no</div>two</article>", ["one", "two"]),
+    ],
+)
+def test_dropped_elements_end_where_html_ends_them(page, expected):
+    assert [text for main, text in page_text.blocks(page) if main] == expected
+
+
 def test_language_model(spark):
     draw = random.Random(4)
     cycles = [["red", "green", "blue"], ["uno", "dos", "tres"]]
