@@ -126,7 +126,8 @@ def mixed_copies(docs: DataFrame, weights=cyclic_weights, max_copies: int = MAX_
     sizes = units.groupBy("source").agg(
         F.sum(F.col("size") * F.col("n_rows")).alias("source_size"), F.count_if(F.col("size") > 0).alias("n_units")
     )
-    full = source_targets(weights(sizes.where("source_size > 0")), max_copies).select("source", "target", "weight")
+    # Sources without a word have their place among the weights, but no target.
+    full = source_targets(weights(sizes).where("source_size > 0"), max_copies).select("source", "target", "weight")
     targets = stored(
         sizes.join(full.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")), "left")
         .drop("_source")

@@ -126,6 +126,13 @@ def test_mix_meets_targets(docs, rows, no_docs):
     assert source_mixing.mix_documents(no_docs).count() == 0
 
 
+def test_wordless_source_keeps_its_weight(spark):
+    texts = [("a", None), ("a", " "), *[(source, "two words") for source in "bc" for _ in range(30)]]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(texts)], "doc_id long, source string, text string")
+    targets = {r.source: r.target for r in source_mixing.mix_report(docs).collect()}
+    assert targets == pytest.approx({"a": 0, "b": 80, "c": 40})
+
+
 def test_full_sources_pass_their_excess_on(spark):
     sources = spark.createDataFrame([("a", 10, 8.0), ("b", 100, 1.0), ("c", 100, 1.0)], "source string, source_size long, weight double")
     targets = {r.source: r.target for r in source_mixing.source_targets(sources).collect()}
