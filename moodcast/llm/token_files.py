@@ -71,14 +71,13 @@ class Encoder:
     stands before a word. Texts are split there, the ids of words seen before are
     remembered, and new words go straight to the tokenizer's merges. That gives the
     same ids as encoding whole texts, several times faster. Other tokenizers encode
-    whole texts.
+    whole texts, and so does this one where a text holds one of its added tokens.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.kind.itemsize == 2 else "I"
@@ -90,6 +89,8 @@ class Encoder:
             and not before.get("add_prefix_space")
             and not described["normalizer"]
         )
+        added = [re.escape(token["content"]) for token in described["added_tokens"]]
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.words: dict[str, bytes] = {}
 
     def _merged(self, piece: str) -> bytes:
@@ -108,12 +109,18 @@ class Encoder:
             self.words[word] = ids
         return ids
 
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, self.kind).tobytes() for x in encoded]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.splits:
-            encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(x.ids, self.kind).tobytes() for x in encoded]
+            return self._whole(texts)
         found = []
         for text in texts:
+            if self.added.search(text):
+                found += self._whole([text])
+                continue
             first, *words = _BEFORE_WORD.split(text) if _RUN.search(text) else text.split(" ")
             ids = [known or self._new(word) for word, known in zip(words, map(self.words.get, words), strict=True)]
             found.append(b"".join([*map(self._merged, _PIECES.findall(first)), *ids]))

@@ -89,13 +89,13 @@ def test_events_fold_into_messages(spark):
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
-    odd = ["a  b", "a   b \n c", " lead", "trail ", "  ", "\n\n x", "it's  I'll we 've", "\x1c y \x1cz", "<|endoftext|> a", "né 北京 🙂", None, ""]
+    # Made-up texts, two of which quote the tokenizer's end of text.
+    odd = ["a  b", "a   b \n c", " lead", "trail ", "  ", "\n\n x", "it's  I'll we 've", "\x1c y \x1cz", "<|endoftext|> a", "a <|endoftext|> b", "né 北京 🙂", None, ""]
     draw = random.Random(2)
     texts = odd + ["".join(draw.choices("ab é.,'!\n\t 1北", k=draw.randint(1, 400))) for _ in range(100)]
     rows = [(i, t, 1) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([*rows, rows[5], (None, "none", 1)], "doc_id long, text string, start int").repartition(4)
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     got = sorted(token_files.token_index(docs, TOKENIZER).collect(), key=lambda r: r.start)
     ids = [r.doc_id for r in got]
     assert ids == [None, *sorted([i for i in range(len(texts))] + [5])]
