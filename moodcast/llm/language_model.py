@@ -15,7 +15,7 @@ log-probabilities of all units in all contexts.
 
 Counts of rare words are joined by word, since a vocabulary that grows with the corpus
 can't be sent to every task. Words that make up at least one part in ``COMMON`` of all
-tokens can: there are no more than ``COMMON`` of them.
+tokens can: there are no more than ``COMMON`` of them. The end's count always goes along.
 
 Results for odd input: a NULL or empty text is one end token; a NULL id counts as held
 out; repeated rows are scored alike, each on its own.
@@ -194,7 +194,7 @@ def scored(docs: DataFrame) -> DataFrame:
     for row in rare.agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         shares[1 + FREQUENT + row["c"]] = math.log10(row["n"] + PRIOR * (row["v"] + 1))
 
-    common = words.where(F.col("n") * COMMON >= totals["n"]).toArrow()
+    common = words.where((F.col("n") * COMMON >= totals["n"]) | (F.col("word") == END)).toArrow()
     counts = {w: math.log10(n + PRIOR) for w, n in zip(common["word"].to_pylist(), common["n"].to_pylist(), strict=True)}
     model = spark.sparkContext.broadcast((frequent, counts, log_units, shares))
 

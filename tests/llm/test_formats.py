@@ -180,6 +180,14 @@ def test_language_model(spark):
     assert len(language_model.scored(docs.limit(0)).collect()) == 0
 
 
+def test_end_of_long_texts_is_known(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 2)  # the end is a smaller share of the tokens
+    docs = spark.createDataFrame([(i, "red green blue") for i in range(50)], "doc_id long, text string")
+    for r in language_model.scored(docs).collect():
+        assert r.n_known == r.n_tokens == 4
+        assert r.base_score == pytest.approx(4 * np.log10((r.train_tokens / 4 + 0.1) / (r.train_tokens + 0.5)))
+
+
 def test_model_is_normalised_and_close_to_the_counts():
     draw = np.random.default_rng(1)
     runs = np.zeros((language_model.UNITS**2, language_model.UNITS))
