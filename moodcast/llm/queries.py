@@ -1,7 +1,7 @@
 """The operators applied to the tables of a folder.
 
 Each function takes ``(spark, root)``, where ``root`` holds ``documents``, ``pages``,
-``benchmark`` and ``conversations`` as ``<name>.parquet``, and covers the whole table.
+``benchmark``, ``embeddings``, ``labels`` and ``conversations`` as ``<name>.parquet``, and covers the whole table.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from moodcast.llm import (
     decontamination,
+    filter_audit,
     language_model,
     near_duplicates,
     page_text,
@@ -20,6 +21,7 @@ from moodcast.llm import (
     sharding,
     source_mixing,
     token_files,
+    top_scores,
     web_archive,
 )
 from moodcast.session import stored
@@ -80,3 +82,15 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of each page."""
     return page_text.extracted(_table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth one."""
+    codes = top_scores.whole_steps(F.col("embedding")).alias("codes")
+    vectors = _table(spark, root, "embeddings").select("vec_id", codes)
+    return top_scores.top_scores(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audited(_table(spark, root, "documents"), _table(spark, root, "labels"))
