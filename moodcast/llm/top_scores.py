@@ -34,6 +34,8 @@ from moodcast.session import stored
 SLICES = 2
 #: Vectors of one side that a task compares at a time, on average.
 BLOCK = 2048
+#: Below every score.
+NO_CUTOFF = -(1 << 62)
 
 
 def whole_steps(embedding: Column, scale: int = 64) -> Column:
@@ -92,9 +94,12 @@ def _resolved(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         x, q = _matrices(rows, queries)
         nodes = rows["node"].to_numpy()
         places, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for vector, sent in zip(q, queries["nodes"], strict=True):
+        # Where the cutoff is known, nothing below it can be an answer.
+        least = queries["cutoff"].to_numpy() if "cutoff" in queries.column_names else np.full(len(q), NO_CUTOFF)
+        for vector, sent, cutoff in zip(q, queries["nodes"], least, strict=True):
             at = np.searchsorted(nodes, np.unique(sent.values.to_numpy()))
             total = x[at] @ vector
+            at, total = at[total >= cutoff], total[total >= cutoff]
             first = np.argsort(-total, kind="stable")[:k]  # ties stay in the order of ids
             places.append(at[first])
             scores.append(total[first])
@@ -155,5 +160,5 @@ def top_scores(vectors: DataFrame, asked: Column, k: int = 20) -> DataFrame:
     # With fewer than k rows listed there are no others.
     cutoff = F.when(F.col("n") == k, F.col("least"))
     cutoffs = stored(reached.select("query_id", cutoff.alias("cutoff")), "cutoffs")
-    queries = queries.join(cutoffs, "query_id", "left").fillna(-(1 << 62), "cutoff")
+    queries = queries.join(cutoffs, "query_id", "left").fillna(NO_CUTOFF, "cutoff")
     return _best(rows, queries, sent(queries), k)
