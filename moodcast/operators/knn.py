@@ -58,19 +58,24 @@ def nearest_k(
     k: int,
     point_id: str = "track_id",
     scale_suffix: str | None = None,
+    within: str | None = None,
 ) -> DataFrame:
     """The k points nearest each query: ``key..., rank, point_id, distance``.
 
     ``points`` has ``point_id`` and numeric ``features``; ``queries`` has the
     ``key`` columns and ``<feature>_mean`` columns, plus ``<feature><scale_suffix>``
     scale columns when given (otherwise every scale is 1). Ties at equal distance
-    are broken by ``point_id``.
+    are broken by ``point_id``. ``within`` names a column of both sides: a query then
+    sees only the points with its value there.
     """
+    if within and scale_suffix:
+        raise ValueError("a search within groups takes no scales")
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
     d = len(features)
-    pts = points.select(F.col(point_id).alias("_pid"), *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
-    alike = Window.partitionBy(*[f"_x{i}" for i in range(d)]).orderBy("_pid")
+    group = (F.col(within) if within else F.lit(0)).alias("_in")
+    pts = points.select(F.col(point_id).alias("_pid"), group, *[F.col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
+    alike = Window.partitionBy("_in", *[f"_x{i}" for i in range(d)]).orderBy("_pid")
     pts = pts.dropna().withColumn("_nth", F.row_number().over(alike)).where(F.col("_nth") <= k).drop("_nth")
     pts = pts.checkpoint(eager=True)
     scale_cols = [
@@ -78,6 +83,7 @@ def nearest_k(
     ]
     q = queries.select(
         F.struct(*[F.col(c) for c in key]).alias("_q"),
+        group,
         *[F.col(f"{f}_mean").cast("double").alias(f"_m{i}") for i, f in enumerate(features)],
         *[s.alias(f"_s{i}") for i, s in enumerate(scale_cols)],
     ).dropna(subset=[f"_m{i}" for i in range(d)])
@@ -147,7 +153,7 @@ def _grid_search(pts, q, d, k, patterns, levels, bounds) -> DataFrame:
         "_lvl", F.explode(F.array(*[F.lit(v) for v in levels]))
     )
     cells = [_cell(masked(F.col(f"_x{i}"), i), F.col("_lvl")).alias(f"_c{i}") for i in range(d)]
-    pyramid = pyramid_src.select("_pat", "_lvl", *cells).groupBy("_pat", "_lvl", *[f"_c{i}" for i in range(d)]).agg(
+    pyramid = pyramid_src.select("_in", "_pat", "_lvl", *cells).groupBy("_in", "_pat", "_lvl", *[f"_c{i}" for i in range(d)]).agg(
         F.count(F.lit(1)).alias("_n")
     )
 
@@ -160,7 +166,7 @@ def _grid_search(pts, q, d, k, patterns, levels, bounds) -> DataFrame:
         blocks = blocks.withColumn(f"_o{i}", F.explode(F.when(active_i, offsets).otherwise(F.array(F.lit(0)))))
         blocks = blocks.withColumn(f"_c{i}", home + F.col(f"_o{i}"))
     counted = (
-        blocks.join(pyramid, ["_pat", "_lvl", *[f"_c{i}" for i in range(d)]])
+        blocks.join(pyramid, ["_in", "_pat", "_lvl", *[f"_c{i}" for i in range(d)]])
         .groupBy("_q", "_lvl")
         .agg(F.sum("_n").alias("_n"))
     )
@@ -200,13 +206,13 @@ def _grid_search(pts, q, d, k, patterns, levels, bounds) -> DataFrame:
     used = sorted({(r["_pat"], r["_lvl"]) for r in region.select("_pat", "_lvl").distinct().collect()})
     combos = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(v).alias("v")) for p, v in used])
     placed = pts.withColumn("_combo", F.explode(combos)).select(
-        "_pid", *[f"_x{i}" for i in range(d)], F.col("_combo.p").alias("_pat"), F.col("_combo.v").alias("_lvl")
+        "_pid", "_in", *[f"_x{i}" for i in range(d)], F.col("_combo.p").alias("_pat"), F.col("_combo.v").alias("_lvl")
     )
     placed = placed.select("*", *[_cell(masked(F.col(f"_x{i}"), i), F.col("_lvl")).alias(f"_c{i}") for i in range(d)])
 
-    pairs = region.select("_q", "_pat", "_lvl", "_bound", *[f"_c{i}" for i in range(d)],
+    pairs = region.select("_q", "_in", "_pat", "_lvl", "_bound", *[f"_c{i}" for i in range(d)],
                           *[f"_m{i}" for i in range(d)], *[f"_s{i}" for i in range(d)]).join(
-        placed, ["_pat", "_lvl", *[f"_c{i}" for i in range(d)]]
+        placed, ["_in", "_pat", "_lvl", *[f"_c{i}" for i in range(d)]]
     )
     dist = scaled_distance([F.col(f"_x{i}") for i in range(d)], [F.col(f"_m{i}") for i in range(d)],
                            [F.col(f"_s{i}") for i in range(d)])

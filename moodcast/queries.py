@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.operators import analytics, approx, charts, features, models, observations, profile, recommend
+from moodcast.operators import analytics, approx, backtest, charts, features, models, observations, profile, recommend
 from moodcast.operators import weather_context as wx
 from moodcast.session import stored
 from moodcast.sources.tables import read_table
@@ -353,6 +353,18 @@ def next_day_recommendations(spark, root):
     )
 
 
+def recommendation_backtest(spark, root):
+    """What each requested day would have got from earlier history alone, and whether it charted."""
+    obs, chart = _shared(spark, root)
+    markets = _read(spark, root, "markets")
+    return backtest.recommendation_backtest(
+        wx.request_snapshot_context(_read(spark, root, "rec_requests"), markets, obs),
+        profile.build_profile(chart, _store(spark, root), markets, wx.daily_context(obs)),
+        _store(spark, root),
+        chart,
+    )
+
+
 def request_days(spark, root):
     """Requests collapsed to one row per market and day."""
     return recommend.request_days(_read(spark, root, "rec_requests"), _read(spark, root, "markets"), _snapshot(spark, root))
