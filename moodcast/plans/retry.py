@@ -1,23 +1,23 @@
 """The failure-ledger retry job.
 
 Ledger tracks with a successful page since are stored (the first record wins)
-and leave the ledger; the rest are written as the new ledger at a new location.
-When nothing remains no new ledger is written, and the caller retires the old one.
+and leave the ledger; the rest become the new ledger. When nothing remains the
+ledger reads as empty, so no later run tries them again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from moodcast.operators import features
 from moodcast.schemas import TRACK_FEATURES
-from moodcast.sinks.ledger import write_ledger
+from moodcast.sinks.ledger import replace_ledger
 from moodcast.sources.ledger import read_ledger
 
 
-def retry_failures(spark: SparkSession, ledger_path: str, store_path: str, pages, new_ledger_path: str,
+def retry_failures(spark: SparkSession, ledger_path: str, store_path: str, pages: DataFrame,
                    ledger_format: str = "csv") -> int:
-    """Stores recovered tracks and writes the remaining entries; returns how many remain.
+    """Stores recovered tracks and replaces the ledger by what is left; returns how many remain.
 
     Stops with a clear error when the ledger lacks ``track_id`` or ``date``.
     """
@@ -28,8 +28,4 @@ def retry_failures(spark: SparkSession, ledger_path: str, store_path: str, pages
     recovered = recovered.checkpoint(eager=True)
     remaining = features.remaining_ledger(ledger, store, pages).checkpoint(eager=True)
     recovered.write.mode("append").parquet(store_path)
-    n = remaining.count()
-    if n:
-        write_ledger(remaining.orderBy("date", "track_id"), new_ledger_path)
-    return n
-
+    return replace_ledger(remaining, ledger_path)

@@ -243,10 +243,17 @@ def retry_candidates(spark, root):
 
 
 def retry_failed_features(spark, root):
-    """The ledger after a retry against fetched pages."""
-    return features.remaining_ledger(
-        _read(spark, root, "fetch_failures"), _store(spark, root), _read(spark, root, "track_pages")
-    )
+    """The ledger after a retry against fetched pages has stored what it recovered."""
+    from moodcast.plans.retry import retry_failures
+    from moodcast.session import work_dir
+    from moodcast.sources.ledger import read_ledger
+
+    out = work_dir(spark, "retry")
+    ledger, store = f"{out}/failures", f"{out}/feature_store"
+    _read(spark, root, "fetch_failures").write.parquet(ledger)
+    _store(spark, root).write.parquet(store)
+    retry_failures(spark, ledger, store, _read(spark, root, "track_pages"), "parquet")
+    return read_ledger(spark, ledger)
 
 
 def complete_features(spark, root):
@@ -457,12 +464,13 @@ def recommendation_file_scan(spark, root):
     """Published recommendation files read back into rows, in written order."""
     from moodcast.session import work_dir
     from moodcast.sinks.documents import write_documents
-    from moodcast.sources.recommendation_files import scan_documents
+    from moodcast.sources.recommendation_files import report_unreadable, scan_documents
 
     out = work_dir(spark, "documents")
     docs = recommend.recommendation_documents(recommend_tracks(spark, root))
     write_documents(docs, out).write.format("noop").mode("overwrite").save()
-    rows, _ = scan_documents(spark, out)
+    rows, unreadable = scan_documents(spark, out)
+    report_unreadable(unreadable, f"{out}/unreadable")
     return rows
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +15,10 @@ def write_station_days(obs: DataFrame, root: str) -> DataFrame:
 
     A file has a header with the field names in upper case and one line per observation in
     the order of time; NULL is an empty field. Files of the same days are replaced, others
-    stay. Returns ``path`` and ``n_bytes`` of each file.
+    stay; without observations there are no files. Returns ``path`` and ``n_bytes`` of each.
     """
+    filesystem, base = fs.FileSystem.from_uri(root)
+    filesystem.create_dir(base, recursive=True)
     names = [name for name, _ in OBSERVATION_FIELDS]
     header = ",".join(names).upper()
     # A day of one station has few lines, so they fit in one row.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +51,17 @@ def scan_documents(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     )
     unreadable = parsed.where(~ok).select("file")
     return rows, unreadable
+
+
+def report_unreadable(files: DataFrame, path: str, named: int = 20) -> int:
+    """Lists files that could not be read at ``path`` and warns of them; returns how many.
+
+    The warning names the first ``named``. Without such files nothing is written.
+    """
+    files = files.checkpoint(eager=True)
+    n = files.count()
+    if n:
+        files.write.mode("append").text(path)
+        first = [r["file"] for r in files.orderBy("file").limit(named).collect()]
+        logging.getLogger(__name__).warning("%d unreadable recommendation files, listed in %s: %s", n, path, ", ".join(first))
+    return n

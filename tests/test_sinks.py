@@ -111,14 +111,52 @@ def test_retry_job_stores_recovered_and_keeps_failures(spark, data_dir, scratch)
     pages = read_table(spark, root, "track_pages")
     expected = features.remaining_ledger(read_table(spark, root, "fetch_failures"),
                                          read_table(spark, root, "track_features"), pages)
-    n = retry_failures(spark, ledger_path, store_path, pages, os.path.join(scratch, "ledger2"), "parquet")
-    assert n == expected.count()
-    got = read_ledger(spark, os.path.join(scratch, "ledger2"))
+    n = retry_failures(spark, ledger_path, store_path, pages, "parquet")
+    assert n == expected.count() > 0
+    got = read_ledger(spark, ledger_path)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     store = spark.read.parquet(store_path)
     assert store.count() == store.select("track_id").distinct().count()
 
 
+def test_a_fully_recovered_ledger_reads_as_empty(spark, scratch):
+    from moodcast.plans.retry import retry_failures
+    from moodcast.schemas import TRACK_FEATURES, TRACK_PAGES
+    from moodcast.sinks.ledger import append_failures
+
+    ledger, store = os.path.join(scratch, "ledger"), os.path.join(scratch, "store")
+    spark.createDataFrame([], TRACK_FEATURES).write.parquet(store)
+    failures = spark.createDataFrame([("t1", "20240101"), ("t1", "20240102")], "track_id string, date string")
+    append_failures(failures, ledger)
+    assert read_ledger(spark, ledger).count() == 2
+    page = spark.sql("SELECT 1L page_id, 't1' track_id, timestamp_ntz'2024-01-03' fetched_at, 200 status, '<p>' html")
+    pages = spark.createDataFrame(page.collect(), TRACK_PAGES)
+    assert retry_failures(spark, ledger, store, pages) == 0
+    assert read_ledger(spark, ledger).count() == 0
+    assert spark.read.parquet(store).count() == 1
+    # A later failure starts the ledger anew, without the recovered entries.
+    append_failures(failures.limit(1).selectExpr("'t2' AS track_id", "'20240104' AS date"), ledger)
+    append_failures(failures.limit(1).selectExpr("'t3' AS track_id", "'20240105' AS date"), ledger)
+    assert sorted(map(tuple, read_ledger(spark, ledger).collect())) == [("t2", "20240104"), ("t3", "20240105")]
+
+
+def test_unreadable_files_are_listed(spark, scratch, caplog):
+    from moodcast.sources.recommendation_files import report_unreadable
+
+    report = os.path.join(scratch, "unreadable")
+    files = spark.createDataFrame([("a/2024-01-06.json",)], "file string")
+    assert report_unreadable(files, report) == 1
+    assert "a/2024-01-06.json" in caplog.text
+    assert [r[0] for r in spark.read.text(report).collect()] == ["a/2024-01-06.json"]
+    assert report_unreadable(files.limit(0), os.path.join(scratch, "none")) == 0
+
+
+def test_a_station_without_observations_has_no_files(spark, data_dir):
+    from moodcast import queries as Q
+
+    assert Q.station_day_files(spark, os.path.join(data_dir, "sf0.001"), station=999).collect() == []
+
+
 def test_date_spine(spark):
     from moodcast.functions.dates import date_spine
 
