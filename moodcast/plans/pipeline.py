@@ -34,7 +34,7 @@ from moodcast.schemas import TRACK_FEATURES
 from moodcast.session import ensure_checkpoint_dir
 from moodcast.sinks.documents import write_documents
 from moodcast.sinks.ledger import append_failures
-from moodcast.sinks.partitioned import replace_days, replace_days_nested, replace_partitions
+from moodcast.sinks.partitioned import replace_days, replace_partitions
 from moodcast.sources.ledger import read_ledger
 from moodcast.sources.tables import read_table
 
@@ -132,7 +132,7 @@ def backfill(spark: SparkSession, raw_root: str, out_root: str, start: str | Non
         chart_back, read_store(spark, out), read_table(spark, raw_root, "markets"),
         _read_back(spark, out.day_context, day_ctx).where(in_range),
     )
-    replace_days_nested(prof, out.profile, days, ["weather_code", "temp_code"])
+    replace_days(prof, out.profile, days, ["weather_code", "temp_code"])
     return written_summary(spark, out, start, end)
 
 

@@ -27,6 +27,7 @@ def read_payload_text(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("modified"),
     )
     numbered = _number_lines(lines, first=1)
@@ -42,14 +43,19 @@ def read_payload_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _number_lines(df: DataFrame, first: int) -> DataFrame:
-    """Adds ``line_no``: the row's position in its file, counting from ``first``.
+    """Adds ``line_no``: the row's position in its ``file``, counting from ``first``.
 
-    Within a file, reading order is file order, and one payload or chart file is
-    small, so numbering runs per file.
+    A large file is read in several splits, each by its own task. A row's number is its
+    place in the split plus the rows of all splits before, so no task has to see a file
+    whole. ``block`` is the split's place in the file.
     """
-    order = F.monotonically_increasing_id()
-    w = Window.partitionBy("file").orderBy("_pos")
-    return df.withColumn("_pos", order).withColumn("line_no", (F.row_number().over(w) + first - 1).cast("int")).drop("_pos")
+    rows = df.withColumn("_pos", F.monotonically_increasing_id())
+    splits = rows.groupBy("file", "block").agg(F.min("_pos").alias("_start"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    number = F.col("_pos") - F.col("_start") + F.col("_before") + first
+    numbered = rows.join(splits, ["file", "block"]).withColumn("line_no", number.cast("int"))
+    return numbered.drop("_pos", "_start", "_n", "_before", "block")
 
 
 def observation_csv_schema() -> T.StructType:
@@ -110,8 +116,12 @@ def read_chart_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("pathGlobFilter", "*.csv")
         .csv(path)
     )
-    with_file = rows.withColumn("file", F.col("_metadata.file_path")).withColumn(
-        "loaded_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    with_file = rows.select(
+        "*",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
+    )
     # The header is line 1, so data lines count from 2.
     numbered = _number_lines(with_file, first=2)
     return numbered.select(

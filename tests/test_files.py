@@ -34,6 +34,22 @@ def test_payload_text_to_observations(spark, scratch):
     assert (reject["reason"], reject["n_tokens"], reject["line_no"] if "line_no" in reject else 5) == ("width", 4, 5)
 
 
+def test_large_files_are_numbered_by_many_tasks(spark, scratch):
+    for name, n in (("a.txt", 3000), ("b.txt", 700), ("c.txt", 1)):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.writelines(f"{i} {'x' * (i % 50)}\n" for i in range(1, n + 1))
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        lines = read_payload_text(spark, scratch)
+        assert lines.select(F.spark_partition_id()).distinct().count() > 5
+        rows = lines.select("line_no", F.substring_index("line", " ", 1).cast("int"), "line_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    assert len(rows) == 3701 and all(r[0] == r[1] for r in rows)
+    assert len({r["line_id"] for r in rows}) == 3701
+
+
 def test_observation_csv_round_trip(spark, data_dir, scratch):
     obs = observations.observations(read_table(spark, os.path.join(data_dir, "sf0.001"), "weather_lines"))
     path = os.path.join(scratch, "obs_csv")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodcast.sinks.documents import write_documents
-from moodcast.sinks.partitioned import replace_days, replace_days_nested, replace_partitions
+from moodcast.sinks.partitioned import replace_days, replace_partitions
 from moodcast.sinks.warehouse import load_days
 from moodcast.sources.ledger import LedgerFormatError, read_ledger
 from moodcast.sources.recommendation_files import scan_documents
@@ -37,14 +37,14 @@ def test_nested_day_replacement_removes_old_contexts(spark, scratch):
     path = os.path.join(scratch, "profile")
     cols = ["weather_code", "temp_code"]
     day1 = spark.createDataFrame([("kr", "a", 1, 2, "20240101"), ("kr", "b", 0, 0, "20240102")], SCHEMA)
-    replace_days_nested(day1, path, ["20240101", "20240102"], cols)
+    replace_days(day1, path, ["20240101", "20240102"], cols)
     moved = spark.createDataFrame([("kr", "a", 2, 3, "20240101")], SCHEMA)
-    replace_days_nested(moved, path, ["20240101"], cols)
+    replace_days(moved, path, ["20240101"], cols)
     assert _read(spark, path) == [("kr", "a", 2, 3, "20240101"), ("kr", "b", 0, 0, "20240102")]
-    replace_days_nested(moved.limit(0), path, ["20240101"], cols)
+    replace_days(moved.limit(0), path, ["20240101"], cols)
     assert _read(spark, path) == [("kr", "b", 0, 0, "20240102")]
     nulls = spark.createDataFrame([("kr", "n", None, None, "20240103")], SCHEMA)
-    replace_days_nested(nulls, path, ["20240103"], cols)
+    replace_days(nulls, path, ["20240103"], cols)
     assert ("kr", "n", None, None, "20240103") in _read(spark, path)
 
 
@@ -178,7 +178,7 @@ def test_profile_reader_prunes_partitions(spark, scratch):
         "market string, track_id string, artist_names string, track_name string, streams bigint, bpm int, "
         "danceability int, happiness int, weather_code int, temp_code int, dt string",
     )
-    replace_days_nested(rows, path, ["20240101", "20240102"], ["weather_code", "temp_code"])
+    replace_days(rows, path, ["20240101", "20240102"], ["weather_code", "temp_code"])
     df = read_profile(spark, path, weather_code=1, temp_code=2)
     assert [r["track_id"] for r in df.collect()] == ["a"]
     buf = io.StringIO()
