@@ -9,7 +9,7 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodcast.functions.dates import next_day_key, prev_day_key
@@ -94,11 +94,16 @@ def clean_chart(rows: DataFrame) -> DataFrame:
     return clean_chart_rows(rows).select(*CHART_COLUMNS)
 
 
-def reject_days(rejects: DataFrame) -> DataFrame:
-    """Adds ``reject_day``, the chart day in the file's name; 'none' where there is no valid one."""
+def file_day() -> Column:
+    """The chart day in ``file_name``; 'none' where there is no valid one."""
     day = F.try_to_date(F.regexp_extract("file_name", FILE_PATTERN, 2), "yyyy-MM-dd")
     named = F.coalesce(F.col("file_name").rlike(FILE_PATTERN), F.lit(False))
-    return rejects.withColumn("reject_day", F.coalesce(F.when(named, F.date_format(day, "yyyyMMdd")), F.lit("none")))
+    return F.coalesce(F.when(named, F.date_format(day, "yyyyMMdd")), F.lit("none"))
+
+
+def reject_days(rejects: DataFrame) -> DataFrame:
+    """Adds ``reject_day``, the chart day in the file's name; 'none' where there is no valid one."""
+    return rejects.withColumn("reject_day", file_day())
 
 
 def chart_rejects(rows: DataFrame) -> DataFrame:

@@ -6,32 +6,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodcast.functions.dates import key_to_date, next_day_key
-from moodcast.operators.knn import scaled_distance
 from moodcast.operators.profile import context_centroids, usable_profile
 from moodcast.schemas import FEATURES
 
 DEFAULT_CUTOFF = "20240501"
 TIE = 1e-9
+#: Pieces that the rows of one market are dealt into.
+PIECES = 32
 
 
-def _distance_to_centroid() -> F.Column:
-    return scaled_distance([F.col(c) for c in FEATURES], [F.col(f"{c}_mean") for c in FEATURES],
-                           [F.lit(1.0) for _ in FEATURES])
+def _with_centroids(rows: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Adds ``near``: a market's centroids as (distance, weather_code, temp_code, n_rows).
 
+    A market has at most 24 centroids (4 weather codes x 6 bands), kept in one array, so no
+    row is multiplied. Rows are dealt into pieces by track, since one market may hold a
+    large part of them.
+    """
+    pieces = F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))).alias("piece")
+    fields = F.struct("weather_code", "temp_code", "n_rows", *[f"{c}_mean" for c in FEATURES])
+    markets = centroids.groupBy("market").agg(F.collect_list(fields).alias("centroids")).select("*", pieces)
 
-def nearest_centroid_assignment(chart: DataFrame, candidates: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Each market's charted, complete tracks assigned to the nearest of its centroids.
+    def measured(c: F.Column) -> F.Column:
+        distance = sum((F.pow(F.col(f) - c[f"{f}_mean"], 2) for f in FEATURES), F.lit(0.0))
+        return F.struct(distance.alias("distance"), c["weather_code"].alias("wc"), c["temp_code"].alias("tc"), c["n_rows"].alias("n"))
 
-    A market has at most 24 centroids (4 weather codes x 6 bands), so the join on
-    market fans each track out to a bounded number of rows.
-    """
+    placed = rows.withColumn("piece", F.pmod(F.xxhash64("track_id"), F.lit(PIECES)).cast("int"))
+    return placed.join(markets, ["market", "piece"]).withColumn("near", F.transform("centroids", measured)).drop("piece", "centroids")
+
+
+def nearest_centroid_assignment(chart: DataFrame, candidates: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Each market's charted, complete tracks assigned to the nearest of its centroids."""
     charted = chart.where(F.col("track_id").isNotNull()).select("market", "track_id").distinct()
-    tracks = charted.join(candidates, "track_id")
-    cents = centroids.select("market", F.col("weather_code").alias("wc"), F.col("temp_code").alias("tc"),
-                             *[f"{c}_mean" for c in FEATURES])
-    scored = tracks.join(cents, "market").withColumn("distance", _distance_to_centroid())
-    best = F.min(F.struct("distance", "wc", "tc"))
-    return scored.groupBy("market", "track_id").agg(best.alias("b")).select(
+    best = _with_centroids(charted.join(candidates, "track_id"), centroids).withColumn("b", F.array_min("near"))
+    return best.select(
         "market", "track_id",
         F.col("b.wc").alias("weather_code"), F.col("b.tc").alias("temp_code"), F.col("b.distance").alias("distance"),
     )
@@ -46,16 +53,10 @@ def holdout_accuracy(profile: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFr
     """
     rows = usable_profile(profile)
     train = context_centroids(rows.where(F.col("dt") < cutoff))
-    test = rows.where(F.col("dt") >= cutoff).join(train.select("market").distinct(), "market", "left_semi")
-    test = test.select("market", "dt", "track_id", *FEATURES,
-                       F.col("weather_code").alias("true_wc"), F.col("temp_code").alias("true_tc"))
-    cents = train.select("market", "weather_code", "temp_code", "n_rows", *[f"{c}_mean" for c in FEATURES])
-    scored = test.join(cents, "market").withColumn("d", _distance_to_centroid())
-    is_true = (F.col("weather_code") == F.col("true_wc")) & (F.col("temp_code") == F.col("true_tc"))
-    per_row = scored.groupBy("market", "dt", "track_id").agg(
-        F.min("d").alias("best"), F.min(F.when(is_true, F.col("d"))).alias("true_d"),
-        F.max(F.when(is_true, F.col("n_rows"))).alias("true_n"),
-    )
+    test = _with_centroids(rows.where(F.col("dt") >= cutoff), train)
+    own = F.filter("near", lambda c: (c["wc"] == F.col("weather_code")) & (c["tc"] == F.col("temp_code")))
+    per_row = test.select("market", F.array_min("near")["distance"].alias("best"), F.get(own, F.lit(0)).alias("own"))
+    per_row = per_row.select("market", "best", F.col("own.distance").alias("true_d"), F.col("own.n").alias("true_n"))
     modal = train.groupBy("market").agg(F.max("n_rows").alias("modal_n"))
     correct = F.coalesce(F.col("true_d") <= F.col("best") + TIE, F.lit(False))
     in_mode = F.coalesce(F.col("true_n") == F.col("modal_n"), F.lit(False))

@@ -17,6 +17,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodcast.functions.dates import is_valid_yyyymmdd
 from moodcast.schemas import OBSERVATION_FIELDS, OBSERVATION_VALUES, OBSERVATION_WIDTH
 
 # Missing-value sentinel: a lone '-' or a number equal to -9.
@@ -130,6 +131,16 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_day(line: Column, requested: Column) -> Column:
+    """The day a line belongs to: that of its observation, or the requested one if it is rejected.
+
+    NULL for lines that are skipped, 'none' where a rejected line names no valid day.
+    """
+    norm = normalized(line)
+    asked = F.when(is_valid_yyyymmdd(requested), requested).otherwise(F.lit("none"))
+    return F.when(~is_skipped(line), F.when(_is_accepted(norm), F.substring(norm, 1, 8)).otherwise(asked))
+
+
 def parse_fields(df: DataFrame, line_col: str = "line", exempt: Collection[str] = ()) -> DataFrame:
     """Adds the 44 typed value columns parsed from the normalised line in ``line_col``.
 

@@ -17,6 +17,7 @@ Output layout under ``out_root``::
     open_failures/dt=...           what is left of all failures after the day's retry
     profile/dt=.../weather_code=.../temp_code=...
     recommendations/dt=...         recommendation rows
+    file_days/<raw table>          which days each raw file holds
     documents/recommendations/<market>/<YYYY-MM-DD>.json
 """
 
@@ -35,8 +36,9 @@ from moodcast.session import ensure_checkpoint_dir
 from moodcast.sinks.documents import write_documents
 from moodcast.sinks.ledger import append_failures
 from moodcast.sinks.partitioned import replace_days, replace_partitions
+from moodcast.sources.day_index import rows_of_days
 from moodcast.sources.ledger import read_ledger
-from moodcast.sources.tables import read_table
+from moodcast.sources.tables import dealt_out, read_table
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,15 @@ def read_store(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.schema(TRACK_FEATURES).parquet(layout.feature_store)
 
 
+def _raw_rows(spark: SparkSession, raw_root: str, name: str, out: Layout, start: str | None, end: str | None) -> DataFrame:
+    """A raw table; with a range of days, only the files that hold one of them."""
+    rows = read_table(spark, raw_root, name)
+    if start is None:
+        return rows
+    day = observations.line_day(F.col("line"), F.col("dt")) if name == "weather_lines" else charts.file_day()
+    return rows_of_days(rows, day, f"{out.file_days}/{name}", start, end)
+
+
 def backfill(spark: SparkSession, raw_root: str, out_root: str, start: str | None = None,
              end: str | None = None) -> DataFrame:
     """Rebuilds observations, day contexts, chart, features and profile for ``start``..``end``.
@@ -90,7 +101,7 @@ def backfill(spark: SparkSession, raw_root: str, out_root: str, start: str | Non
     in_range = _within(F.col("dt"), start, end)
 
     # Weather: typed observations and their rejects, then day contexts.
-    lines = read_table(spark, raw_root, "weather_lines", spread=True)
+    lines = dealt_out(_raw_rows(spark, raw_root, "weather_lines", out, start, end))
     obs = observations.observations(lines).where(in_range)
     replace_partitions(obs, out.observations)
     rejected = observations.rejected_lines(lines)
@@ -100,7 +111,7 @@ def backfill(spark: SparkSession, raw_root: str, out_root: str, start: str | Non
     replace_partitions(day_ctx, out.day_context)
 
     # Chart: the latest load of each file, and the quarantined rows.
-    raw_chart = read_table(spark, raw_root, "chart_rows")
+    raw_chart = _raw_rows(spark, raw_root, "chart_rows", out, start, end)
     chart = charts.clean_chart(raw_chart).where(in_range)
     replace_partitions(chart, out.chart)
     rejects = charts.reject_days(charts.chart_rejects(raw_chart))

@@ -23,12 +23,18 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """Reads raw table ``name`` under ``root`` with its declared schema.
 
-    ``spread`` is for tables whose rows feed CPU-heavy parsing. Where the session sets
-    ``PARSE_PARTITIONS``, their rows are dealt out over so many partitions first. Set it
-    for input in fewer files than there are cores; large inputs have enough splits.
+    ``spread`` is for tables whose rows feed CPU-heavy parsing.
     """
     df = spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
-    parts = int(spark.conf.get(PARSE_PARTITIONS, "0")) if spread else 0
+    return dealt_out(df) if spread else df
+
+
+def dealt_out(df: DataFrame) -> DataFrame:
+    """``df`` over as many partitions as the session sets in ``PARSE_PARTITIONS``, if it does.
+
+    Set it for input in fewer files than there are cores; large inputs have enough splits.
+    """
+    parts = int(df.sparkSession.conf.get(PARSE_PARTITIONS, "0"))
     return df.repartition(parts) if parts else df
 
 

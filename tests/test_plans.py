@@ -77,3 +77,29 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,200)" in plan or "EqualTo(status,200)" in plan
     plan = _plan(Q.daily_weather_context(spark, root))
     assert "ReadSchema: struct<line_id:bigint,fetched_at:timestamp_ntz,line:string>" in plan
+
+
+def test_one_day_reads_only_files_that_hold_it(spark, data_dir, scratch):
+    from moodcast.operators import observations
+    from moodcast.sources.day_index import rows_of_days
+    from moodcast.sources.tables import read_table
+
+    root, raw = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "raw folder")
+    for table in ("track_features", "track_pages", "markets", "chart_rows"):
+        read_table(spark, root, table).write.parquet(os.path.join(raw, f"{table}.parquet"))
+    lines = read_table(spark, root, "weather_lines").where("dt < '20240111'")
+    path = os.path.join(raw, "weather_lines.parquet")
+    lines.repartition(10, "dt").write.parquet(path)
+    # An observation of the 5th that arrived with a request for the 9th.
+    moved = lines.where("dt = '20240105' AND line LIKE '202401050700%'").limit(1)
+    moved.withColumn("dt", F.lit("20240109")).withColumn("line_id", F.lit(10**9)).write.mode("append").parquet(path)
+
+    rows, day = read_table(spark, raw, "weather_lines"), observations.line_day(F.col("line"), F.col("dt"))
+    for _ in range(2):  # the second time from the index alone
+        found = rows_of_days(rows, day, os.path.join(scratch, "index"), "20240105", "20240105")
+        assert 1 < len(found.inputFiles()) < len(rows.inputFiles())
+        assert found.where("line_id = 1000000000").count() == 1
+    backfill(spark, raw, os.path.join(scratch, "out"), "20240105", "20240105")
+    expected = observations.observations(rows).where("dt = '20240105'")
+    written = spark.read.parquet(os.path.join(scratch, "out", "observations"))
+    assert sorted(r[0] for r in written.select("line_id").collect()) == sorted(r[0] for r in expected.select("line_id").collect())
