@@ -185,12 +185,8 @@ def track_catalog(chart: DataFrame) -> DataFrame:
 
 def missing_chart_days(chart: DataFrame, markets: DataFrame) -> DataFrame:
     """Calendar days from each market's start to the last charted day with no chart."""
-    last = chart.agg(F.max("dt").alias("last_dt"))
-    last_dt = last.first()["last_dt"]
-    if last_dt is None:
-        return markets.sparkSession.createDataFrame([], "market string, dt string")
     start = F.try_to_date(F.col("since"), "yyyy-MM-dd")
-    end = F.try_to_date(F.lit(last_dt), "yyyyMMdd")
+    end = F.try_to_date(chart.agg(F.max("dt")).scalar(), "yyyyMMdd")
     expected = markets.select(
         "market",
         F.explode(F.when(start <= end, F.sequence(start, end, F.expr("interval 1 day")))).alias("day"),
@@ -199,6 +195,25 @@ def missing_chart_days(chart: DataFrame, markets: DataFrame) -> DataFrame:
     return expected.join(present, ["market", "dt"], "left_anti")
 
 
+def recovered_chart_days(chart_rows: DataFrame, markets: DataFrame) -> DataFrame:
+    """What the next day's chart reveals of days that never landed.
+
+    Its rows name their rank of the day before. Tracks that had left the chart by then
+    can't be recovered, nor can streams. Where several rows name one rank, the
+    best-placed wins.
+    """
+    missing = missing_chart_days(chart_rows, markets)
+    reported = trimmed(F.col("previous_rank"))
+    rank = F.when(reported.rlike(r"^[0-9]+$"), reported.try_cast("int"))
+    next_day = chart_rows.select(
+        "market", prev_day_key(F.col("dt")).alias("dt"), rank.alias("before"),
+        F.struct("rank", "track_id", "artist_names", "track_name", (F.col("days_on_chart") - 1).alias("days_on_chart")).alias("row"),
+    )
+    lost = next_day.where("before > 0").join(missing, ["market", "dt"], "left_semi")
+    best = lost.groupBy("market", "dt", F.col("before").alias("rank")).agg(F.min("row").alias("row"))
+    return best.select("market", "dt", "rank", "row.track_id", "row.artist_names", "row.track_name", "row.days_on_chart")
+
+
 def previous_rank_check(chart_rows: DataFrame) -> DataFrame:
     """Compares each row's reported previous rank with the market's chart of the day before."""
     rows = chart_rows.where(F.col("track_id").isNotNull())

@@ -195,11 +195,16 @@ def typed_accepted(lines: DataFrame) -> DataFrame:
 def observation_conflicts(lines: DataFrame) -> DataFrame:
     """Station-hours reported more than once with differing typed values.
 
-    Repeats of the same text (white space aside) are first collapsed with their
+    Only hours with differing texts can have differing values, so a first pass by hashes
+    leaves out all others, and just what may conflict is parsed. There, repeats of the same text (white space aside) are first collapsed with their
     count, so repeated polls cost one parse; a second aggregation on the typed
     tuple merges texts that type alike, and a third counts the variants.
     """
-    texts = accepted_lines(lines).groupBy("stn", "tm", F.col("line").alias("text")).agg(
+    lines = accepted_lines(lines)
+    text = F.xxhash64("line")
+    spread = lines.groupBy("stn", "tm").agg(F.min(text).alias("least"), F.max(text).alias("most"))
+    lines = lines.join(spread.where("least != most").select("stn", "tm"), ["stn", "tm"], "left_semi")
+    texts = lines.groupBy("stn", "tm", F.col("line").alias("text")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),

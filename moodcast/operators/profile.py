@@ -6,7 +6,9 @@ plays in each kind of weather; recommendations aim at the centroid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodcast.operators.charts import STEADY_SELLER_DAYS, fresh_entries
@@ -85,6 +87,52 @@ def context_has_history(markets: DataFrame, centroids: DataFrame) -> DataFrame:
     )
 
 
+def cut_comparison(chart: DataFrame, store: DataFrame, markets: DataFrame, days: DataFrame,
+                   cuts: Sequence[int | None] = (7, 14, 30, 60, 90, None)) -> DataFrame:
+    """How clearly weather contexts differ in music when long-running hits are cut at various ages.
+
+    ``within_ratio`` compares a feature's variance within contexts with that over all rows:
+    around 1 contexts don't differ, and the lower, the more they do. None cuts nothing.
+
+    A track's age decides which cuts leave it in, so rows are summed once by the youngest
+    such cut, and each cut adds up the sums of those below it.
+    """
+    ages = sorted(c for c in cuts if c is not None)
+    named = chart.where(F.col("track_id").isNotNull())
+    tracks = named.groupBy("market", "dt", "track_id").agg(F.min("days_on_chart").alias("days_on_chart"), F.lit(1).alias("rank"))
+    tracks = tracks.withColumns({"artist_names": F.lit(""), "track_name": F.lit(""), "streams": F.lit(0)})
+    first = F.coalesce(*[F.when(F.col("days_on_chart") < age, i) for i, age in enumerate(ages)], F.lit(len(ages)))
+    classes = tracks.select("market", "dt", "track_id", first.alias("first"))
+    rows = build_profile(tracks.withColumn("days_on_chart", F.lit(0)), store, markets, days)
+    rows = usable_profile(rows).join(classes, ["market", "dt", "track_id"])
+
+    values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("long").alias("x")) for f in FEATURES]))
+    sums = [F.count("*").alias("n"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("q")]
+    small = rows.select(*CONTEXT, "first", values.alias("v")).select(*CONTEXT, "first", "v.*").groupBy(*CONTEXT, "first", "feature").agg(*sums)
+    wanted = [i for i, c in enumerate([*ages, None]) if c in cuts]
+    cut = F.explode(F.filter(F.lit(wanted), lambda i: i >= F.col("first"))).alias("cut")
+    contexts = small.select("*", cut).groupBy(*CONTEXT, "feature", "cut").agg(*[F.sum(c).alias(c) for c in "nsq"])
+
+    def squares(n: Column, s: Column, q: Column) -> Column:
+        """Summed squared differences from the mean; whole numbers keep a spread of 0 exact."""
+        exact = n.cast("decimal(18,0)") * q.cast("decimal(20,0)") - s.cast("decimal(19,0)") * s.cast("decimal(19,0)")
+        return exact.cast("double") / n
+
+    columns = [F.col(c) for c in "nsq"]
+    per_market = contexts.groupBy("market", "cut", "feature").agg(
+        F.sum("n").alias("n_rows"),
+        F.count("*").alias("n_contexts"),
+        F.sum(squares(*columns)).alias("within"),
+        squares(*map(F.sum, columns)).alias("total"),
+    )
+    spare = F.col("n_rows") - F.col("n_contexts")
+    ratio = (F.col("within") / spare) / (F.col("total") / (F.col("n_rows") - 1))
+    return per_market.select(
+        "market", F.get(F.lit(ages), F.col("cut")).alias("max_days"), "feature", "n_rows", "n_contexts",
+        F.when((spare > 0) & (F.col("total") > 0), ratio).alias("within_ratio"),
+    )
+
+
 def context_shift(before: DataFrame, after: DataFrame) -> DataFrame:
     """Market-days whose weather context differs between two loads of the profile."""
 

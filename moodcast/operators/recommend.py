@@ -7,7 +7,7 @@ the market's chart history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodcast.functions.dates import iso_day, next_day_key, to_date_key
@@ -243,6 +243,58 @@ def recommendation_digest(recs: DataFrame, link_prefix: str = "https://open.spot
     return grouped.select("market", "dt", F.size("items").cast("int").alias("n_items"), text.alias("message"))
 
 
+def request_latency(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
+    """Seconds from the 07:00 snapshot to the requests of each weather context.
+
+    Quantiles are exact. Ranks are counted by hour and then within the hour, so that no
+    task sorts all requests of a frequent context.
+    """
+    # By calendar fields, so no session time zone shifts the clock.
+    at = F.col("requested_at")
+    days = F.date_diff(F.to_date(at), F.try_to_date("dt", "yyyyMMdd"))
+    minutes = (days * 24 + F.hour(at) - 7) * 60 + F.minute(at)
+    late = minutes.cast("long") * 60_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("long")
+    rows = snapshot.join(requests.select("request_id", "requested_at"), "request_id")
+    rows = rows.select("weather_code", "temp_code", "market", "dt", late.alias("late"))
+    rows = rows.withColumn("context", F.struct("weather_code", "temp_code"))
+    totals = rows.groupBy("context").agg(
+        F.count("*").alias("n_requests"), F.countDistinct("market", "dt").alias("n_days"),
+        F.min("late").alias("min"), F.max("late").alias("max"),
+    )
+    hour = F.floor(F.col("late") / 3_600_000_000).alias("hour")
+    values = rows.groupBy("context", hour, "late").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("context").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = values.groupBy("context", "hour").agg(F.sum("n").alias("n"))
+    hours = hours.select("context", "hour", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = F.sum("n").over(Window.partitionBy("context", "hour").orderBy("late"))
+    ranked = values.withColumn("within", within).join(hours, ["context", "hour"])
+    ranked = ranked.select("context", "late", (F.col("before") + F.col("within")).alias("up_to"))
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("up_to") >= percent * F.col("n_requests"), F.col("late"))).alias(f"p{percent}")
+
+    found = ranked.join(totals, "context").groupBy("context").agg(*map(quantile, (10, 50, 90)))
+    seconds = [(F.col(c) / 1e6).alias(f"{c}_s") for c in ("min", "p10", "p50", "p90", "max")]
+    return totals.join(found, "context").select("context.*", "n_requests", "n_days", *seconds)
+
+
+def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``new`` recommendations of market-days that are ``added`` or ``changed`` against ``old``.
+
+    A day has changed if its strategy or tracks differ; other codes or distances alone
+    leave its published file as it is.
+    """
+
+    def days(recs: DataFrame, name: str) -> DataFrame:
+        tracks = F.array_sort(F.collect_list(F.struct("rank", "strategy", "track_id")))
+        return recs.groupBy("market", "dt").agg(tracks.alias(name))
+
+    both = days(new, "new").join(days(old, "old"), ["market", "dt"], "left")
+    change = F.when(F.col("old").isNull(), "added").when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    marked = both.select("market", "dt", change.alias("change")).where("change IS NOT NULL")
+    return new.join(marked, ["market", "dt"]).select(*RECOMMENDATION_COLUMNS, "change")
+
+
 def repeated_share(recs: DataFrame) -> DataFrame:
     """Per market, the share of recommended tracks that the day before had as well."""
     groups = recs.select("market", "dt").distinct()

@@ -325,7 +325,10 @@ def random_fallback_tracks(spark, root):
 
 def recommend_tracks(spark, root):
     """Three named tracks per requested market-day, nearest or fallback."""
-    obs, chart = _shared(spark, root)
+    return _recommended(spark, root, *_shared(spark, root))
+
+
+def _recommended(spark, root, obs, chart) -> DataFrame:
     return recommend.recommend(
         wx.request_snapshot_context(_read(spark, root, "rec_requests"), _read(spark, root, "markets"), obs),
         _history(spark, root, wx.daily_context(obs), chart),
@@ -646,3 +649,41 @@ def profile_context_shift(spark, root):
 def stored_feature_changes(spark, root):
     """What the newest pages would fill or change in the feature store."""
     return features.stored_feature_changes(_store(spark, root), _read(spark, root, "track_pages"))
+
+
+def request_latency_by_context(spark, root):
+    """How long after the 07:00 snapshot requests arrive in each weather context."""
+    return recommend.request_latency(stored(_snapshot(spark, root), "snapshot"), _read(spark, root, "rec_requests"))
+
+
+def fresh_cut_comparison(spark, root):
+    """How clearly weather contexts differ in music under several cuts for long-running hits."""
+    return profile.cut_comparison(
+        stored(_chart(spark, root), "chart"), _store(spark, root), _read(spark, root, "markets"), _days(spark, root)
+    )
+
+
+def recovered_chart_days(spark, root):
+    """Chart days that never landed, as far as the next day's file reveals them.
+
+    They are kept in a table of their own, and a day leaves it once its own file lands.
+    """
+    from moodcast.plans.recovery import update_recovered_days
+    from moodcast.session import work_dir
+
+    return update_recovered_days(_read(spark, root, "chart_rows"), _read(spark, root, "markets"), work_dir(spark, "recovered"))
+
+
+def republish_after_corrections(spark, root):
+    """Recommendations that weather corrections change, with their files written anew."""
+    from moodcast.session import work_dir
+    from moodcast.sinks.documents import write_documents
+
+    obs, chart = _shared(spark, root)
+    old = stored(_recommended(spark, root, obs, chart), "recommendations")
+    corrected = observations.corrected(_obs(spark, root), _read(spark, root, "weather_corrections"))
+    corrected = stored(corrected.select(*_SNAPSHOT_OBS), "corrected-observations")
+    changed = stored(recommend.changed_days(old, _recommended(spark, root, corrected, chart)), "changed-recommendations")
+    documents = recommend.recommendation_documents(changed)
+    write_documents(documents, work_dir(spark, "republished")).write.format("noop").mode("overwrite").save()
+    return changed
