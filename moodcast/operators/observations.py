@@ -91,7 +91,7 @@ def typed_token(tok: Column, kind: str, exempt: bool = False) -> Column:
     if kind == "string":
         if exempt:
             return F.when(tok != MISSING_TOKEN, tok)
-        return F.when((tok != MISSING_TOKEN) & F.coalesce(tok.try_cast("double") != MISSING_NUMBER, F.lit(True)), tok)
+        return F.when((tok != MISSING_TOKEN) & F.coalesce(_number(tok) != MISSING_NUMBER, F.lit(True)), tok)
     value = _number(tok)
     present = value.isNotNull() if exempt else value != MISSING_NUMBER
     if kind == "double":

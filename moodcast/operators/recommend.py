@@ -7,6 +7,8 @@ the market's chart history.
 
 from __future__ import annotations
 
+from string import Formatter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -220,27 +222,43 @@ def recommendation_documents(recs: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_digest(recs: DataFrame, link_prefix: str = "https://open.spotify.com/track/") -> DataFrame:
-    """A short Markdown message per (market, dt): heading with the date, then numbered picks."""
+#: ``str.format`` fields: ``market``, ``day`` and ``tracks`` here, and below those of a track.
+DIGEST = "# Music for today's weather\n\n## {market} - {day}\n\n{tracks}"
+DIGEST_TRACK = "{rank}. **{title}** - {artist}\n   {link}"
+
+
+def _filled(template: str, fields: dict[str, Column]) -> Column:
+    """``template`` as a column: ``{name}`` stands for a field, doubled braces for themselves."""
+    parts = []
+    for text, name, _, _ in Formatter().parse(template):
+        parts.append(F.lit(text))
+        if name is not None:
+            parts.append(fields[name].cast("string"))
+    return F.concat(F.lit(""), *parts)
+
+
+def recommendation_digest(recs: DataFrame, template: str = DIGEST, track_template: str = DIGEST_TRACK,
+                          link_prefix: str = "https://open.spotify.com/track/") -> DataFrame:
+    """A short message per (market, dt): by default Markdown with the date and numbered picks.
+
+    ``template`` may name ``market``, ``day`` and ``tracks``, ``track_template`` ``rank``,
+    ``title``, ``artist``, ``link`` and ``track_id``.
+    """
     item = F.struct("rank", "track_id", "artist_names", "track_name")
     grouped = recs.groupBy("market", "dt").agg(F.sort_array(F.collect_list(item)).alias("items"))
 
-    def line(x):
-        return F.format_string(
-            "%d. **%s** - %s\n   %s%s",
-            x["rank"],
-            F.coalesce(x["track_name"], F.lit("(unknown title)")),
-            F.coalesce(x["artist_names"], F.lit("(unknown artist)")),
-            F.lit(link_prefix),
-            x["track_id"],
-        )
-
-    body = F.array_join(F.transform("items", line), "\n")
-    text = F.concat(
-        F.lit("# Music for today's weather\n\n## "), F.col("market"), F.lit(" - "), iso_day(F.col("dt")),
-        F.lit("\n\n"), body,
-    )
-    return grouped.select("market", "dt", F.size("items").cast("int").alias("n_items"), text.alias("message"))
+    def line(x: Column) -> Column:
+        return _filled(track_template, {
+            "rank": x["rank"],
+            "title": F.coalesce(x["track_name"], F.lit("(unknown title)")),
+            "artist": F.coalesce(x["artist_names"], F.lit("(unknown artist)")),
+            "link": F.concat(F.lit(link_prefix), x["track_id"]),
+            "track_id": x["track_id"],
+        })
+
+    tracks = F.array_join(F.transform("items", line), "\n")
+    message = _filled(template, {"market": F.col("market"), "day": iso_day(F.col("dt")), "tracks": tracks})
+    return grouped.select("market", "dt", F.size("items").cast("int").alias("n_items"), message.alias("message"))
 
 
 def request_latency(snapshot: DataFrame, requests: DataFrame) -> DataFrame:

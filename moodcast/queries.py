@@ -382,7 +382,10 @@ def request_days(spark, root):
 
 def recommendation_coverage(spark, root):
     """Per market: requested days served by history versus fallback."""
-    return recommend.recommendation_coverage(recommend_tracks(spark, root), request_days(spark, root))
+    obs, chart = _shared(spark, root)
+    requests, markets = _read(spark, root, "rec_requests"), _read(spark, root, "markets")
+    days = recommend.request_days(requests, markets, wx.request_snapshot_context(requests, markets, obs))
+    return recommend.recommendation_coverage(_recommended(spark, root, obs, chart), days)
 
 
 def publish_recommendations(spark, root):
@@ -487,11 +490,10 @@ def backfill_range(spark, root):
 
 
 def _span(spark, root) -> tuple[str, str]:
-    """First and last day of the observations and the chart."""
-    lines = observations.accepted_lines(_read(spark, root, "weather_lines"))
-    days = _chart(spark, root).select("dt").union(lines.select(F.substring("tm", 1, 8)))
-    valid = days.where(F.try_to_date("dt", "yyyyMMdd").isNotNull())
-    span = valid.agg(F.min("dt").alias("a"), F.max("dt").alias("b")).first()
+    """First and last day that any weather line or chart file belongs to, usable or not."""
+    lines = _read(spark, root, "weather_lines").select(observations.line_day(F.col("line"), F.col("dt")).alias("dt"))
+    days = lines.union(_read(spark, root, "chart_rows").select(charts.file_day()))
+    span = days.where(F.try_to_date("dt", "yyyyMMdd").isNotNull()).agg(F.min("dt").alias("a"), F.max("dt").alias("b")).first()
     return span["a"], span["b"]
 
 
@@ -641,9 +643,13 @@ def fallback_rotation_check(spark, root):
 
 def profile_context_shift(spark, root):
     """Market-days that weather corrections moved to another context."""
-    obs = observations.corrected(_obs(spark, root), _read(spark, root, "weather_corrections"))
-    after = profile.build_profile(_chart(spark, root), _store(spark, root), _read(spark, root, "markets"), wx.daily_context(obs))
-    return profile.context_shift(_profile(spark, root), after)
+    obs = stored(_obs(spark, root), "observations")
+    chart, markets = stored(_chart(spark, root), "chart"), _read(spark, root, "markets")
+    corrected = observations.corrected(obs, _read(spark, root, "weather_corrections"))
+    before, after = (
+        profile.build_profile(chart, _store(spark, root), markets, wx.daily_context(x)) for x in (obs, corrected)
+    )
+    return profile.context_shift(before, after)
 
 
 def stored_feature_changes(spark, root):

@@ -66,9 +66,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet under the checkpoint folder and read back.
 
     Steps that share an expensive table read it from there. It also cuts the lineage: a
-    lost executor costs a reread, not a recomputation.
+    lost executor costs a reread, not a recomputation. The folder goes when the session's
+    JVM ends, so a result must be written or collected before.
     """
     spark = df.sparkSession
     path = work_dir(spark, purpose)
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

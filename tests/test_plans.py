@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from moodcast import queries as Q
 from moodcast.plans.pipeline import backfill, daily_refresh
+from moodcast.schemas import RAW_TABLES, TRACK_FEATURES
+from moodcast.sources.tables import read_table
 
 
 def _table(spark, path):
@@ -33,15 +35,29 @@ def test_backfill_is_idempotent_and_ranges_compose(spark, data_dir, scratch):
     assert ledger.count() == ledger.distinct().count()
 
 
-def test_daily_refresh_publishes_documents(spark, data_dir, scratch):
+def test_daily_refresh_recommends_what_the_batch_job_does(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
-    day = "20240110"
-    summary = {r["table"]: r["n_rows"] for r in daily_refresh(spark, root, scratch, day).collect()}
-    assert summary.get("chart", 0) > 0
-    docs = os.path.join(scratch, "documents", "recommendations")
-    if summary.get("recommendations", 0):
-        files = [f for _, _, fs in os.walk(docs) for f in fs if f.endswith(".json")]
-        assert files and all(f == "2024-01-10.json" for f in files)
+    day = Q.recommend_tracks(spark, root).where("strategy = 'nearest'").agg(F.max("dt")).first()[0]
+    # Built on the same days, the batch job sees nothing later than the daily run does.
+    raw = os.path.join(scratch, "raw")
+    until = {"weather_lines": F.col("dt") <= day, "chart_rows": F.regexp_replace("file_name", "[^0-9]", "") <= day}
+    for table in RAW_TABLES:
+        rows = read_table(spark, root, table)
+        rows.where(until.get(table, F.lit(True))).coalesce(1).write.parquet(os.path.join(raw, f"{table}.parquet"))
+    out = os.path.join(scratch, "out")
+    backfill(spark, raw, out)
+    summary = {r["table"]: r["n_rows"] for r in daily_refresh(spark, raw, out, day).collect()}
+
+    # The chain has merged new pages into its store; the batch job gets the same one.
+    store = spark.read.schema(TRACK_FEATURES).parquet(os.path.join(out, "feature_store"))
+    store.write.mode("overwrite").parquet(os.path.join(raw, "track_features.parquet"))
+    columns = ["market", "rank", "track_id", "strategy"]
+    written = spark.read.parquet(os.path.join(out, "recommendations")).where(F.col("dt") == day)
+    found = sorted(map(tuple, written.select(*columns).collect()))
+    assert found == sorted(map(tuple, Q.recommend_tracks(spark, raw).where(F.col("dt") == day).select(*columns).collect()))
+    assert len(found) == summary["recommendations"] > 0
+    files = [f for _, _, fs in os.walk(os.path.join(out, "documents", "recommendations")) for f in fs if f.endswith(".json")]
+    assert len(files) == len({market for market, *_ in found})
 
 
 def _plan(df) -> str:
@@ -82,7 +98,6 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_one_day_reads_only_files_that_hold_it(spark, data_dir, scratch):
     from moodcast.operators import observations
     from moodcast.sources.day_index import rows_of_days
-    from moodcast.sources.tables import read_table
 
     root, raw = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "raw folder")
     for table in ("track_features", "track_pages", "markets", "chart_rows"):

@@ -51,3 +51,34 @@ def test_documents_parse_back_to_the_groups(spark, data_dir):
         assert d["path"] == f"recommendations/{d['market']}/{d['dt'][:4]}-{d['dt'][4:6]}-{d['dt'][6:]}.json"
         got = [(i + 1, o["track_id"], o["artist_names"], o["track_name"]) for i, o in enumerate(items)]
         assert got == sorted(want[(d["market"], d["dt"])])
+
+
+def test_digest_follows_its_templates(spark):
+    from moodcast.operators.recommend import RECOMMENDATION_SCHEMA, recommendation_digest
+
+    rows = [
+        ("kr", "20240105", 1, 1, 2, "t2", None, None, "random", None),
+        ("kr", "20240105", 1, 1, 1, "t1", "별빛", "Say {hi} %d", "random", None),
+    ]
+    recs = spark.createDataFrame(rows, RECOMMENDATION_SCHEMA)
+    [digest] = recommendation_digest(recs).collect()
+    assert (digest.market, digest.dt, digest.n_items) == ("kr", "20240105", 2)
+    assert digest.message == (
+        "# Music for today's weather\n\n## kr - 2024-01-05\n\n"
+        "1. **Say {hi} %d** - 별빛\n   https://open.spotify.com/track/t1\n"
+        "2. **(unknown title)** - (unknown artist)\n   https://open.spotify.com/track/t2"
+    )
+    [short] = recommendation_digest(recs, "{{{day}}} {tracks}!", "{rank}={track_id}").collect()
+    assert short.message == "{2024-01-05} 1=t1\n2=t2!"
+
+
+def test_forecast_expects_the_most_frequent_follower(spark):
+    from moodcast.operators import weather_context as wx
+    from moodcast.operators.models import context_forecast
+
+    # Rain (1, 2) is followed twice by a clear day (0, 2) and once by rain.
+    codes = [1, 0, 1, 0, 1, 1]
+    rows = [(108, f"202401{i:02}", code, 2) for i, code in enumerate(codes, 1)]
+    days = spark.createDataFrame(rows, "stn int, dt string, weather_code int, temp_code int")
+    [forecast] = context_forecast(days, wx.context_transitions(days)).collect()
+    assert (forecast.stn, forecast.forecast_dt, forecast.weather_code, forecast.temp_code) == (108, "20240107", 0, 2)
