@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodcast.operators import analytics, approx, backtest, charts, features, models, observations, profile, recommend
+from moodcast.operators import analytics, approx, backtest, charts, features, models, music_types, observations, profile, recommend
 from moodcast.operators import weather_context as wx
 from moodcast.session import stored
 from moodcast.sources.tables import read_table
@@ -693,3 +693,8 @@ def republish_after_corrections(spark, root):
     documents = recommend.recommendation_documents(changed)
     write_documents(documents, work_dir(spark, "republished")).write.format("noop").mode("overwrite").save()
     return changed
+
+
+def music_types_by_context(spark, root):
+    """Types of music in the feature store and their share in each market's weather contexts."""
+    return music_types.music_types_by_context(_profile(spark, root), features.complete_features(_store(spark, root)))
