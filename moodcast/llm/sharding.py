@@ -110,7 +110,7 @@ def sharded(docs: DataFrame, shards: int = 16, ranges: int | None = None, seed:
         ),
         "shard-places",
     )
-    first = placed.groupBy("shard").agg(F.min("place").alias("first"))
-    return placed.join(first, "shard").select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("place") - F.col("first")).alias("slot")
-    )
+    # One number per shard, so no row has to move for it.
+    first = {r["shard"]: r["first"] for r in placed.groupBy("shard").agg(F.min("place").alias("first")).collect()}
+    start = F.lit([first.get(shard, 0) for shard in range(shards)]).cast("array<long>")[F.col("shard")]
+    return placed.select("doc_id", "size", "text_crc32", "shard", (F.col("place") - start).alias("slot"))

@@ -152,6 +152,16 @@ def test_dropped_elements_end_where_html_ends_them(page, expected):
     assert [text for main, text in page_text.blocks(page) if main] == expected
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["reader-comments", "post-comments", "comment-thread", "cookie-consent", "ad_300x250", "footer", "site-footer", "page-header"],
+)
+def test_named_blocks_that_are_no_article(name):
+    page = f"<h1 class='header'>T</h1><div class='big {name}'>no<p>no</div><div class='section-header'>S</div>one"
+    assert [text for _, text in page_text.blocks(f"<article>{page}</article>")] == ["T", "S", "one"]
+    assert [text for _, text in page_text.blocks(f"<div id={name}>no</div>{page}")] == ["T", "S", "one"]
+
+
 def test_language_model(spark):
     draw = random.Random(4)
     cycles = [["red", "green", "blue"], ["uno", "dos", "tres"]]
