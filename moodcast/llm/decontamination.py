@@ -68,13 +68,21 @@ def _simhash(tokens: Column) -> Column:
 
 
 def _counted(shingles: Column) -> Column:
-    """Each shingle with the number of its occurrence, so that sets keep multiplicity."""
-    return let(
-        shingles,
-        lambda s: F.transform(
-            s, lambda x, i: F.struct(x.alias("s"), F.size(F.filter(F.slice(s, F.lit(1), i), lambda y: y == x)).alias("n"))
-        ),
-    )
+    """Hashes of each shingle with the number of its occurrence, so that sets keep multiplicity.
+
+    Sorting brings equal shingles together, so the work grows with the text, not its square.
+    """
+
+    def numbered(s: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(s)), lambda k: k < F.size(s))
+        starts = F.filter(places, lambda k: ~F.coalesce(F.get(s, k - 1) == F.get(s, k), F.lit(False)))
+
+        def occurrences(first: Column, following: Column) -> Column:
+            return F.transform(F.sequence(F.lit(0), following - first - 1), lambda n: F.xxhash64(F.get(s, first), n))
+
+        return let(starts, lambda b: F.flatten(F.transform(b, lambda k, i: occurrences(k, F.coalesce(F.get(b, i + 1), F.size(s))))))
+
+    return let(F.array_sort(shingles), numbered)
 
 
 def _block(fingerprint: Column, number: Column) -> Column:
