@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,15 +199,38 @@ def test_end_of_long_texts_is_known(spark, monkeypatch):
         assert r.base_score == pytest.approx(4 * np.log10((r.train_tokens / 4 + 0.1) / (r.train_tokens + 0.5)))
 
 
-def test_model_is_normalised_and_close_to_the_counts():
+def test_model_is_normalised_and_close_to_the_counts(spark):
     draw = np.random.default_rng(1)
-    runs = np.zeros((language_model.UNITS**2, language_model.UNITS))
-    runs[:5, :4] = draw.integers(50, 5000, (5, 4))
-    logs = language_model.train(runs)
-    assert np.allclose(np.exp(logs).sum(axis=1), 1)
-    shares = runs[:5] / runs[:5].sum(axis=1, keepdims=True)
-    assert np.abs(np.exp(logs[:5]) - shares).max() < 0.1
-    assert np.isfinite(language_model.train(np.zeros_like(runs), steps=3)).all()
+    pairs = draw.integers(50, 5000, (5, 5))
+    before, after = np.divmod(np.repeat(np.arange(25), pairs.ravel()), 5)
+    counts = np.bincount(after).astype(float)
+    weights = language_model.Weights.first(5)
+    for _ in range(30):
+        language_model.learn(weights, before, after, np.cumsum(counts / counts.sum()), draw)
+    totals = language_model.normalisers(spark, weights, counts)
+    chances = np.exp(weights.context @ weights.target.T + np.log(counts / counts.sum()) - totals[:, None])
+    assert np.allclose(chances.sum(axis=1), 1, atol=1e-5)
+    assert np.abs(chances - pairs / pairs.sum(axis=1, keepdims=True)).max() < 0.1
+
+
+def test_order_of_rare_words_is_learned(spark):
+    # Made-up words, each about one in 600 of all: a word of one kind is followed by any word of the next kind.
+    draw = random.Random(2)
+    kinds = [[f"{kind}{i}" for i in range(150)] for kind in ("ka", "lo", "mi", "nu")]
+    texts = [" ".join(draw.choice(kinds[(i + at) % 4]) for at in range(100)) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    tested = language_model.scored(docs).where("held_out").collect()
+    # At best a word is found among 150 in place of 600.
+    assert sum(r.score - r.base_score for r in tested) > 0.8 * np.log10(4) * sum(r.n_tokens for r in tested)
+
+
+def test_long_texts_are_learned_from_in_slices(monkeypatch):
+    texts = [np.array(t, np.uint16).tobytes() for t in ([5, 6, 7, 8, 9, 0], [0], [3, 0])]
+    batch = pa.RecordBatch.from_pydict({"units": pa.array(texts, pa.binary())})
+    for size in (2, 4, 100):
+        monkeypatch.setattr(language_model, "SLICE", size)
+        pairs = [pair for before, after in language_model._slices(iter([batch])) for pair in zip(before.tolist(), after.tolist(), strict=True)]
+        assert pairs == [(0, 5), (5, 6), (6, 7), (7, 8), (8, 9), (9, 0), (0, 0), (0, 3), (3, 0)]
 
 
 def test_held_out_share(spark):
