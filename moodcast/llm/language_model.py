@@ -57,6 +57,8 @@ ROUNDS = 2
 STEPS = 400
 #: Tokens that a task holds at a time.
 SLICE = 1 << 20
+#: Contexts whose scores of all units a task holds at a time.
+CONTEXTS = 64
 COMMON = 1 << 20
 #: Different words that a task counts before it passes the counts on.
 HELD = 500_000
@@ -228,12 +230,13 @@ def normalisers(spark: SparkSession, weights: Weights, counts: np.ndarray) -> np
         context, target, shares = sent.value
         for batch in batches:
             for start in batch.column("id").to_numpy():
-                scores = context[start : start + 256] @ target.T
+                scores = context[start : start + CONTEXTS] @ target.T
                 most = scores.max(axis=1, keepdims=True)
-                logs = np.log(np.exp(scores - most) @ shares) + most[:, 0]
+                scores -= most
+                logs = np.log(np.exp(scores, out=scores) @ shares) + most[:, 0]
                 yield pa.RecordBatch.from_arrays([pa.array(start + np.arange(len(logs))), pa.array(logs, pa.float64())], ["unit", "log"])
 
-    table = spark.range(0, len(counts), 256).mapInArrow(totals, "unit long, log double").toArrow()
+    table = spark.range(0, len(counts), CONTEXTS).mapInArrow(totals, "unit long, log double").toArrow()
     logs = np.zeros(len(counts))
     logs[table["unit"].to_numpy()] = table["log"].to_numpy()
     sent.destroy()
