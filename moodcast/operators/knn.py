@@ -165,8 +165,10 @@ def _grid_search(pts, q, d, k, patterns, levels, bounds) -> DataFrame:
         home = _cell(masked(F.col(f"_m{i}"), i), F.col("_lvl"))
         blocks = blocks.withColumn(f"_o{i}", F.explode(F.when(active_i, offsets).otherwise(F.array(F.lit(0)))))
         blocks = blocks.withColumn(f"_c{i}", home + F.col(f"_o{i}"))
+    # One query becomes many rows here and below, which Spark's size estimates don't see. A merge
+    # join keeps them off the driver, where a broadcast would gather them.
     counted = (
-        blocks.join(pyramid, ["_in", "_pat", "_lvl", *[f"_c{i}" for i in range(d)]])
+        blocks.hint("merge").join(pyramid, ["_in", "_pat", "_lvl", *[f"_c{i}" for i in range(d)]])
         .groupBy("_q", "_lvl")
         .agg(F.sum("_n").alias("_n"))
     )
@@ -211,7 +213,7 @@ def _grid_search(pts, q, d, k, patterns, levels, bounds) -> DataFrame:
     placed = placed.select("*", *[_cell(masked(F.col(f"_x{i}"), i), F.col("_lvl")).alias(f"_c{i}") for i in range(d)])
 
     pairs = region.select("_q", "_in", "_pat", "_lvl", "_bound", *[f"_c{i}" for i in range(d)],
-                          *[f"_m{i}" for i in range(d)], *[f"_s{i}" for i in range(d)]).join(
+                          *[f"_m{i}" for i in range(d)], *[f"_s{i}" for i in range(d)]).hint("merge").join(
         placed, ["_in", "_pat", "_lvl", *[f"_c{i}" for i in range(d)]]
     )
     dist = scaled_distance([F.col(f"_x{i}") for i in range(d)], [F.col(f"_m{i}") for i in range(d)],

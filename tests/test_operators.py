@@ -163,6 +163,14 @@ def test_nearest_tracks_among_many_alike_and_with_uneven_spreads(spark):
         assert [r["track_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["q"] == q] == [t for _, t in want], q
 
 
+def test_nearest_search_gathers_no_searched_cells_on_the_driver(spark):
+    points = spark.createDataFrame([(f"t{i}", i, i % 7) for i in range(50)], "track_id string, a int, b int")
+    asked = spark.createDataFrame([(i, i * 0.5, 3.0) for i in range(20)], "q int, a_mean double, b_mean double")
+    got = knn.nearest_k(points, asked, key=["q"], features=["a", "b"], k=3)
+    assert got.count() == 60
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fallback_is_reproducible_and_distinct(spark):
     chart = spark.createDataFrame(
         [("kr", "20240101", i, f"t{i}") for i in range(1, 40)] + [("xx", "20240101", 1, "only"),
