@@ -49,6 +49,13 @@ def test_corrections_replace_whole_observations(spark, data_dir):
     ids = {r.correction_id for r in lines.select("correction_id").collect()}
     newest = after.where("fetched_at >= '2024-01-01'").join(lines.selectExpr("correction_id line_id", "issued_at fetched_at"), ["line_id", "fetched_at"])
     assert 0 < newest.count() <= len(ids)
+    few = obs.select("stn", "tm", "ta")
+    assert observations.corrected(few, lines).exceptAll(after.select("stn", "tm", "ta")).count() == 0
+
+
+def test_forecast_backtest_parses_the_weather_lines_once(spark, data_dir):
+    scored = Q.context_forecast_backtest(spark, f"{data_dir}/sf0.001")
+    assert not any("weather_lines" in file for file in scored.inputFiles())
 
 
 def test_context_shift(spark):
