@@ -84,8 +84,11 @@ def _raw_rows(spark: SparkSession, raw_root: str, name: str, out: Layout, start:
     rows = read_table(spark, raw_root, name)
     if start is None:
         return rows
-    day = observations.line_day(F.col("line"), F.col("dt")) if name == "weather_lines" else charts.file_day()
-    return rows_of_days(rows, day, f"{out.file_days}/{name}", start, end)
+    return rows_of_days(rows, _raw_day(name), f"{out.file_days}/{name}", start, end)
+
+
+def _raw_day(name: str) -> Column:
+    return observations.line_day(F.col("line"), F.col("dt")) if name == "weather_lines" else charts.file_day()
 
 
 def backfill(spark: SparkSession, raw_root: str, out_root: str, start: str | None = None,
@@ -102,10 +105,11 @@ def backfill(spark: SparkSession, raw_root: str, out_root: str, start: str | Non
 
     # Weather: typed observations and their rejects, then day contexts.
     lines = dealt_out(_raw_rows(spark, raw_root, "weather_lines", out, start, end))
-    obs = observations.observations(lines).where(in_range)
+    # The cheap test of the day goes first, so a run over few days examines few lines.
+    obs = observations.observations(lines.where(_within(observations.leading_day(F.col("line")), start, end)))
     replace_partitions(obs, out.observations)
-    rejected = observations.rejected_lines(lines)
-    replace_partitions(rejected.where(in_range | ~is_valid_yyyymmdd(F.col("dt"))), out.observation_rejects)
+    asked = lines.where(in_range | ~is_valid_yyyymmdd(F.col("dt")))
+    replace_partitions(observations.rejected_lines(asked), out.observation_rejects)
     obs_back = _read_back(spark, out.observations, obs).where(in_range)
     day_ctx = wx.daily_context(obs_back)
     replace_partitions(day_ctx, out.day_context)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -34,6 +35,30 @@ def test_only_plain_numbers_count(spark):
     assert [got[f"2024010{i}"].ta for i in range(1, 7)] == [None, None, None, None, 2.5, -3.0]
 
 
+def test_lines_are_judged_by_width_and_key(spark):
+    rest = " ".join(["1"] * 44)
+    # Lines made up for the test.
+    good = [f"202401010700 {stn} {rest}" for stn in ("108", "+108", "108.00", "-5", "2147483647", "0000000000108")]
+    good += [f" \t202401010700\t108  {rest}\r", f"202401010700 108 {rest[:-1]}\u00a0-"]
+    bad = [f"202401010700 {stn} {rest}" for stn in ("-9", "-9.0", "2147483648", "108.5", "1e2", "-")]
+    bad += [f"202401010700 108 {rest} 1", f"202401010700 108 {rest[2:]}", f"20240101070 108 {rest}", "x", f"x202401010700 108 {rest}"]
+    skipped = [None, "", " \t", f"#202401010700 108 {rest}"]
+    rows = [(i, x) for i, x in enumerate(good + bad + skipped)]
+    lines = spark.createDataFrame(rows, "line_id int, line string").selectExpr("*", "0 AS fetch_id", "108 AS station", "'20240102' AS dt", "now() AS fetched_at")
+    accepted = {r[0] for r in observations.accepted_lines(lines).select("line_id").collect()}
+    assert accepted == set(range(len(good)))
+    rejected = {r[0] for r in observations.rejected_lines(lines).select("line_id").collect()}
+    assert rejected == set(range(len(good), len(good + bad)))
+    days = [r[0] for r in lines.orderBy("line_id").select(observations.line_day(F.col("line"), F.col("dt"))).collect()]
+    assert days == ["20240101"] * len(good) + ["20240102"] * len(bad) + [None] * len(skipped)
+
+
+def test_tokens_are_not_cast_again_for_each_use(spark):
+    lines = spark.createDataFrame([], "line string")
+    plan = observations.parse_fields(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"_toks#\d+\[\d+\]( END)? as double", plan)
+
+
 def test_one_absurd_value_leaves_other_days_alone(spark):
     lines = [_line(1, "20240101", ta="99999999999999999999"), _line(2, "20240102", ta="4.0"), _line(3, "20240103", stn="99999999999")]
     df = spark.createDataFrame(lines, LINES)
