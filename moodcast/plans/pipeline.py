@@ -36,7 +36,7 @@ from moodcast.session import ensure_checkpoint_dir
 from moodcast.sinks.documents import write_documents
 from moodcast.sinks.ledger import append_failures
 from moodcast.sinks.partitioned import replace_days, replace_partitions
-from moodcast.sources.day_index import rows_of_days
+from moodcast.sources.day_index import days_of_files, rows_of_days
 from moodcast.sources.ledger import read_ledger
 from moodcast.sources.tables import dealt_out, read_table
 
@@ -91,6 +91,21 @@ def _raw_day(name: str) -> Column:
     return observations.line_day(F.col("line"), F.col("dt")) if name == "weather_lines" else charts.file_day()
 
 
+def raw_span(spark: SparkSession, raw_root: str, out_root: str) -> tuple[str, str]:
+    """First and last day that any weather line or chart file belongs to, usable or not.
+
+    They come from the index of the raw files, which a run over a range of days needs as well.
+    """
+    out = Layout(out_root)
+    lines, chart = (
+        days_of_files(read_table(spark, raw_root, name), _raw_day(name), f"{out.file_days}/{name}").select("day")
+        for name in ("weather_lines", "chart_rows")
+    )
+    days = lines.union(chart).where(F.try_to_date("day", "yyyyMMdd").isNotNull())
+    span = days.agg(F.min("day").alias("a"), F.max("day").alias("b")).first()
+    return span["a"], span["b"]
+
+
 def backfill(spark: SparkSession, raw_root: str, out_root: str, start: str | None = None,
              end: str | None = None) -> DataFrame:
     """Rebuilds observations, day contexts, chart, features and profile for ``start``..``end``.

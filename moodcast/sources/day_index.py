@@ -27,14 +27,12 @@ def _days(rows: DataFrame, day: Column) -> DataFrame:
     return found.select("file", "modified", day.alias("day")).distinct()
 
 
-def rows_of_days(rows: DataFrame, day: Column, index_path: str, start: str, end: str) -> DataFrame:
-    """``rows``, a Parquet table as read, without the files that hold no day from ``start`` to ``end``.
+def days_of_files(rows: DataFrame, day: Column, index_path: str) -> DataFrame:
+    """``file`` and ``day`` of all days that the files of ``rows``, a Parquet table as read, hold.
 
     ``day`` gives a row's day, NULL for rows that no run needs. The index lies at
-    ``index_path`` and grows with each call. A table in one file is returned as it is.
+    ``index_path`` and grows with each call.
     """
-    if len(rows.inputFiles()) < 2:
-        return rows
     spark = rows.sparkSession
     listed = _days(rows, F.lit(None).cast("string")).drop("day").checkpoint(eager=True)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(index_path)
@@ -46,6 +44,16 @@ def rows_of_days(rows: DataFrame, day: Column, index_path: str, start: str, end:
     unread = [r["file"] for r in new.collect()]
     if unread:
         _days(_open(spark, rows.schema, unread), day).coalesce(1).write.mode("append").parquet(index_path)
-    index = spark.read.schema(INDEX).parquet(index_path).join(listed, ["file", "modified"], "left_semi")
+    return spark.read.schema(INDEX).parquet(index_path).join(listed, ["file", "modified"], "left_semi")
+
+
+def rows_of_days(rows: DataFrame, day: Column, index_path: str, start: str, end: str) -> DataFrame:
+    """``rows`` without the files that hold no day from ``start`` to ``end``, by their index.
+
+    A table in one file is returned as it is.
+    """
+    if len(rows.inputFiles()) < 2:
+        return rows
+    index = days_of_files(rows, day, index_path)
     wanted = index.where(F.col("day").between(start, end) | (F.col("day") == NO_DAY)).select("file").distinct()
-    return _open(spark, rows.schema, sorted(r["file"] for r in wanted.collect()))
+    return _open(rows.sparkSession, rows.schema, sorted(r["file"] for r in wanted.collect()))
