@@ -135,6 +135,24 @@ def test_main_text_of_pages(spark):
     assert page_text.extracted(df.limit(0)).count() == 0
 
 
+def test_unnamed_notices_inside_articles(spark):
+    # Pages made up for the test.
+    notice = "our readers get the weekly letter free of charge every monday"
+    quote = "he said that the river had never been so high before"
+    stories = [f"story {i} tells at some length what happened on day {i} of the long journey" for i in range(6)]
+    pages = [(i, "http://h.example/a", f"<article><p>{s}<p>{notice}</article>") for i, s in enumerate(stories)]
+    pages += [(i, "http://H.example/b", f"<article><p>{stories[0]} again<p>{quote}</article>") for i in (6, 7)]
+    # Copies with a small change: all of their host's pages share the long block.
+    pages += [(i, "http://copies.example/", f"<article><h1>No {i}</h1><p>{stories[0]}</article>") for i in (8, 9, 10)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    got = {r.page_id: r.text for r in page_text.extracted(df).collect()}
+    assert got == {
+        **dict(enumerate(stories)),
+        **dict.fromkeys((6, 7), f"{stories[0]} again\n{quote}"),
+        **{i: f"No {i}\n{stories[0]}" for i in (8, 9, 10)},
+    }
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
