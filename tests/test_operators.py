@@ -235,3 +235,12 @@ def test_approximate_queries_stay_within_bounds(spark):
     for a, v in totals.items():
         if v > twentieth + 0.02 * t:
             assert a in returned
+
+
+def test_measures_equal_those_of_full_observations(spark):
+    lines = [_line(), _line(ta="-"), _line(tm="202401010800", ta="x", ca="-9"), _line(stn="90", rn="0.4", rn_day="1e400"), "# no"]
+    df = _lines(spark, lines)
+    got = observations.measures(df)
+    full = observations.observations(df).select(*got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, full.collect()))
+    assert got.count() == 3
