build_profile: leave out weather of stations that no market names

Symptom: build_profile grouped and shuffled the weather lines of every station, though a profile uses only those of its markets' stations.
Evidence: in Spark's event log, 202 of 247 MB shuffled were raw weather lines (2.15 million lines, 147,000 chart rows, 6 local cores).
Fix: build_profile filters the day contexts by the stations in markets. Spark applies this filter to the lines right after the scan, before it groups and parses them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 980 -> 649 s, shuffle 2.75 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 470 -> 185 MB; at 6 GB of input CPU 4312 -> 2013 s, shuffle 16.78 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 5.23 GB, longest task 46 -> 32 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 930 -> 558 s, shuffle 2.77 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 470 -> 185 MB.

@@ -36,7 +36,10 @@ def build_profile(chart: DataFrame, store: DataFrame, markets: DataFrame, days:
         .agg(F.min(F.struct("rank", "artist_names", "track_name", "streams")).alias("r"))
         .select("market", "dt", "track_id", "r.artist_names", "r.track_name", "r.streams")
     )
-    context = days.select(F.col("stn").alias("station"), "dt", "weather_code", "temp_code")
+    # Only weather of the markets' stations can match. As a filter, this reaches the rows that
+    # ``days`` is computed from, so the other stations' are neither parsed nor moved.
+    local = days.where(F.col("stn").isin(markets.select("station")))
+    context = local.select(F.col("stn").alias("station"), "dt", "weather_code", "temp_code")
     return (
         fresh.join(complete_features(store), "track_id", "left")
         .join(markets.select("market", "station"), "market", "left")
