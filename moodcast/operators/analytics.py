artist_context_lift: add up all totals from one count of the profile

Symptom: artist_context_lift read its shuffled data about twice and parsed the weather lines again for some of its totals.
Evidence: the event log showed two stages that each read the same 202 MB of shuffled lines. The totals per context, artist and market each grouped the profile anew, over different columns, so Spark could not reuse the work.
Fix: the totals now add up the counts per context and artist, which Spark computes once and reuses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1321 -> 684 s, shuffle 2.99 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 470 -> 185 MB; at 6 GB of input CPU 6057 -> 2290 s, shuffle 18.43 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 5.23 GB, longest task 45 -> 31 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 1316 -> 719 s, shuffle 3.01 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 470 -> 185 MB.

@@ -34,9 +34,10 @@ def top_streamed_per_context(profile: DataFrame, k: int = TOP_STREAMED_K) -> Dat
 def artist_context_lift(profile: DataFrame, min_rows: int = LIFT_MIN_ROWS) -> DataFrame:
     rows = with_context(profile).where(F.col("artist_names").isNotNull())
     cell = rows.groupBy(*CONTEXT, "artist_names").agg(F.count(F.lit(1)).alias("n"))
-    ctx = rows.groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("ctx_n"))
-    art = rows.groupBy("market", "artist_names").agg(F.count(F.lit(1)).alias("art_n"))
-    total = rows.groupBy("market").agg(F.count(F.lit(1)).alias("total"))
+    # The other counts add up these, so the profile is computed once.
+    ctx = cell.groupBy(*CONTEXT).agg(F.sum("n").alias("ctx_n"))
+    art = cell.groupBy("market", "artist_names").agg(F.sum("n").alias("art_n"))
+    total = cell.groupBy("market").agg(F.sum("n").alias("total"))
     joined = (
         cell.join(art.where(F.col("art_n") >= min_rows), ["market", "artist_names"])
         .join(ctx, CONTEXT)
