@@ -161,6 +161,9 @@ def recommend_groups(groups: DataFrame, centroids: DataFrame, candidates: DataFr
     # between nearest and fallback groups: materialise them once.
     ensure_checkpoint_dir(centroids.sparkSession)
     centroids = centroids.checkpoint(eager=True)
+    # Groups are few too (one per market and day). Their context comes from all observations,
+    # which each use of them would read again.
+    groups = groups.checkpoint(eager=True)
     scores = nearest_tracks_per_context(centroids, candidates, k)
     return answer_groups(groups, scores, centroids, fallback_picks(chart, k), catalog)
 
